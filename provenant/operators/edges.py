@@ -39,6 +39,7 @@ NET_COLUMNS = ["sip", "dip", "sport", "dport", "direction"]
 EDGE_TYPES = {
     "line_id": "bigint",
     "capture": "string",
+    "dialect": "string",
     "file_idx": "int",
     "seq": "bigint",
     "sub": "int",
