@@ -16,6 +16,8 @@ updates state); ``unmapped`` (a record type no rule reads).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,9 @@ from provenant.operators.edges import (
     uniform,
 )
 
+# Called on each intermediate frame with a short name; returns the frame to use from then on.
+Stage = Callable[[DataFrame, str], DataFrame]
+
 STATE = "state"
 PENDING = "pending"
 UNKNOWN = "unknown"
@@ -197,13 +202,19 @@ def _load_name() -> Column:
     return F.when(_dialect_is(THEIA), F.col("f_name")).otherwise(from_path)
 
 
-def first_lookups(recs: DataFrame) -> dict[str, DataFrame]:
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def first_lookups(recs: DataFrame, keep: Stage = _as_is) -> dict[str, DataFrame]:
     """Flow, file and parent lookups, which depend on records only.
 
     Returns the frames later steps need: ``pending`` and ``other`` lines,
     ``forks``, ``rw_loads`` (executes, reads and writes with their file
     lookup and post-lookup fault), ``loads`` (executes that passed, with
     their parent) and ``nets`` (network events with their socket).
+    ``keep(df, name)`` is applied to each looked-up frame; jobs pass one
+    that writes the frame out, so later steps start from a stored table.
     """
     pending = recs.filter(F.col("stage") == PENDING)
     other = recs.filter(F.col("stage") != PENDING)
@@ -237,31 +248,34 @@ def first_lookups(recs: DataFrame) -> dict[str, DataFrame]:
             F.struct(F.lit(ERROR).alias("severity"), F.lit("missing timestampNanos").alias("reason")),
         )
     )
-    rw_loads = rw_loads.withColumn("fault", post)
+    rw_loads = keep(rw_loads.withColumn("fault", post), "rw_loads")
     loads = rw_loads.filter((c == PROCESS_LOAD) & F.col("fault").isNull())
     loads = asof_lookup(
         loads, parents.withColumnRenamed("child_uuid", "subject_uuid"),
         SCOPE + ["subject_uuid"], ["parent_uuid"], prefix="p_",
     ).withColumn("load_name", _load_name())
+    loads = keep(loads, "loads")
 
     nets = nets.withColumn(
         "fault",
         F.when(~F.col("n_found"), F.struct(F.lit(DROP).alias("severity"), F.lit("socket not declared in this part").alias("reason"))),
     )
+    nets = keep(nets, "nets")
     return {"pending": pending, "other": other, "forks": forks, "rw_loads": rw_loads, "loads": loads, "nets": nets}
 
 
-def name_inputs(recs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    f = first_lookups(recs)
+def name_inputs(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
+    f = first_lookups(recs, keep)
     return f["loads"], f["rw_loads"], f["nets"]
 
 
-def resolve(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
     """``(judged, edges)``: every line with its final outcome, and the edge table.
 
     ``recs`` are classified records with :func:`line_faults` applied.
+    ``keep`` stores intermediate frames (see :func:`first_lookups`).
     """
-    f = first_lookups(recs)
+    f = first_lookups(recs, keep)
     pending, other, forks, rw_loads, loads, nets = (
         f[k] for k in ("pending", "other", "forks", "rw_loads", "loads", "nets")
     )

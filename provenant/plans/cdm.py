@@ -51,8 +51,25 @@ def _events(recs: DataFrame) -> DataFrame:
     return recs.filter(F.col("variant") == cdm.EVENT)
 
 
-def _resolve(spark: SparkSession, root: str, dialects: tuple[str, ...]):
-    return cdm_rules.resolve(records(spark, root, dialects))
+def _stage(run: str) -> cdm_rules.Stage:
+    """Store each intermediate frame under ``run`` and continue from the stored copy."""
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{run}/{name}")
+
+    return keep
+
+
+def _resolve(spark: SparkSession, root: str, dialects: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """``(judged, edges)`` of the given dialects, each written once to the work folder.
+
+    The lookups run in three stored steps (first lookups, name history and
+    name lookups, edges), so no plan carries more than one as-of pipeline
+    and a lost executor restarts from the last stored step.
+    """
+    run = run_dir(spark, "cdm_resolve")
+    judged, edges = cdm_rules.resolve(records(spark, root, dialects), _stage(run))
+    return materialize(judged, f"{run}/judged"), materialize(edges, f"{run}/edges")
 
 
 # --- typed records ----------------------------------------------------------------
@@ -149,7 +166,7 @@ def theia_file_history(spark: SparkSession, root: str) -> DataFrame:
 def cdm_name_history(spark: SparkSession, root: str) -> DataFrame:
     """Process-name versions of every CDM dialect, with the dialect."""
     recs = records(spark, root)
-    parts = cdm_rules.name_inputs(recs)
+    parts = cdm_rules.name_inputs(recs, _stage(run_dir(spark, "cdm_names")))
     return cdm_rules.name_history(recs, *parts).join(
         recs.select("capture", "dialect").distinct(), "capture"
     ).select("capture", "dialect", "file_idx", "seq", "uuid", "name")

@@ -50,6 +50,16 @@ def judged_lines(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLA
     return out
 
 
+def stored_judged(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, job: str = "flat") -> DataFrame:
+    """The judged lines written once to the work folder and read back.
+
+    Jobs with several branches (edges, rejects, counters) start from this
+    stored table, so the JSON is parsed once and each branch filters a plain
+    ``outcome`` column instead of re-deriving the rule expressions.
+    """
+    return materialize(judged_lines(spark, root, dialects), f"{run_dir(spark, job)}/judged")
+
+
 def edges_of(judged: DataFrame) -> DataFrame:
     return uniform(judged.filter(F.col("outcome") == EDGE))
 
@@ -64,12 +74,9 @@ def rejects_of(judged: DataFrame) -> DataFrame:
 
 def write_edges_and_rejects(judged: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
     """Write the edge and reject tables from one decode of the lines."""
-    judged = judged.persist()
-    try:
-        edges = materialize(edges_of(judged), f"{run}/edges")
-        rejects = materialize(rejects_of(judged), f"{run}/rejects")
-    finally:
-        judged.unpersist()
+    judged = materialize(judged, f"{run}/judged")
+    edges = materialize(edges_of(judged), f"{run}/edges")
+    rejects = materialize(rejects_of(judged), f"{run}/rejects")
     return edges, rejects
 
 
@@ -198,20 +205,20 @@ def flat_socket_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    judged = judged_lines(spark, root)
+    judged = stored_judged(spark, root, job="flat_reject_counts")
     return summaries.reject_counts(rejects_of(judged), judged)
 
 
 def flat_run_stats(spark: SparkSession, root: str) -> DataFrame:
-    judged = judged_lines(spark, root)
+    judged = stored_judged(spark, root, job="flat_run_stats")
     return packs.run_stats(judged, edges_of(judged))
 
 
 def flat_progress_counters(spark: SparkSession, root: str, every: int = packs.PROGRESS_EVERY) -> DataFrame:
-    judged = judged_lines(spark, root)
+    judged = stored_judged(spark, root, job="flat_progress")
     return packs.progress(judged, edges_of(judged), every)
 
 
 def pack_flat_edges(spark: SparkSession, root: str) -> DataFrame:
-    judged = judged_lines(spark, root)
+    judged = stored_judged(spark, root, job="pack_flat")
     return packs.pack_edges(packs.pack_layout(judged), edges_of(judged))

@@ -68,15 +68,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", bound: int | None = None) -> DataFrame:
     """Join ``big`` with a side expected to be small, broadcasting it only when it is.
 
-    The small side is cached and counted first; above the configured row limit
-    the join falls back to a shuffle join planned by Catalyst and AQE.
+    ``bound`` is a proven upper limit on the rows of ``small`` (for example
+    the row count of the catalogue it was derived from), so the check costs
+    no pass over ``big``'s inputs. Without one, ``small`` is cached and
+    counted. Above the configured row limit the join is left to Catalyst and
+    adaptive execution as a shuffle join.
     """
     spark = big.sparkSession
-    small = small.persist()
-    n = small.count()
-    if n <= broadcast_limit(spark):
+    if bound is None:
+        small = small.persist()
+        bound = small.count()
+    if bound <= broadcast_limit(spark):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

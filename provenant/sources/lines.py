@@ -89,7 +89,8 @@ def number_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     repeated lines keep their own rows.
     """
     offsets = file_offsets(files, lines).select("file_name", "capture", "dialect", "file_idx", "offset")
-    return join_small(lines, offsets, "file_name").select(
+    # One offset row per catalogued file, so the catalogue's size bounds the broadcast.
+    return join_small(lines, offsets, "file_name", bound=files.count()).select(
         "line_id",
         "capture",
         "dialect",
@@ -147,7 +148,9 @@ def read_text_lines(spark: SparkSession, paths: list[str], scratch: str) -> Data
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return join_small(raw, splits.select("path", "block", "first_id", "offset"), ["path", "block"]).select(
+    # One row per input split, so the scan's partition count bounds the broadcast.
+    bound = raw.rdd.getNumPartitions()
+    return join_small(raw, splits.select("path", "block", "first_id", "offset"), ["path", "block"], bound=bound).select(
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
