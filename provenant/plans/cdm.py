@@ -26,7 +26,7 @@ from provenant.operators.edges import (
     PROCESS_FORK,
     PROCESS_LOAD,
 )
-from provenant.runtime import materialize, run_dir
+from provenant.runtime import join_small, materialize, run_dir
 from provenant.sources.lines import dialect_lines
 
 SCOPE = cdm_rules.SCOPE
@@ -326,7 +326,9 @@ def cdm_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines each CDM dialect would skip (drop) or stop on (error), with their text."""
     judged = cdm_judged(spark, root)
     lines = dialect_lines(spark, root, CDM_DIALECTS_ORDER).select("line_id", "line")
-    rejects = judged.filter(F.col("outcome").isin(DROP, ERROR)).join(lines, "line_id").select(
+    bad = judged.filter(F.col("outcome").isin(DROP, ERROR))
+    # The text is joined from the lines; the rejects are broadcast only while their count is small.
+    rejects = join_small(lines, bad, "line_id").select(
         "line_id", "capture", "dialect", "file_idx", "seq", F.col("outcome").alias("severity"), "reason", "line"
     )
     return materialize(rejects, f"{run_dir(spark, 'cdm_rejects')}/rejects")
