@@ -41,6 +41,15 @@ _NORMALIZERS = {"sysdig": sysdig.normalize, "etw": etw.normalize}
 # --- building blocks -------------------------------------------------------
 
 
+def judge(lines: DataFrame, dialects: tuple[str, ...] = FLAT) -> DataFrame:
+    """Outcome and edge columns of numbered lines holding any of the flat dialects."""
+    out = None
+    for d in dialects:
+        j = _NORMALIZERS[d](lines.filter(F.col("dialect") == d))
+        out = j if out is None else out.unionByName(j)
+    return out
+
+
 def judged_lines(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT) -> DataFrame:
     """Every line of the given flat dialects with its outcome and edge columns."""
     out = None
