@@ -54,7 +54,7 @@ def write_captures(spark: SparkSession, root: str, captures: list[tuple[str, str
             name = part_name(capture, idx)
             row = (file_id, capture, dialect, HOST, name, t0 + dt.timedelta(hours=file_id))
             files.append(row)
-            if len(files) <= extra_deliveries:
+            if file_id <= extra_deliveries:
                 files.append(row)
             file_id += 1
             for n, text in enumerate(part, start=1):
