@@ -122,13 +122,14 @@ def _ref_uuid(ref: Column) -> Column:
     return F.lower(ref[UUID_KEY])
 
 
-def decode_records(lines: DataFrame) -> DataFrame:
+def decode_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per CDM line with its variant and the fields the rules read.
 
     ``variant`` is Event, NetFlowObject, Subject or FileObject by precedence,
     null for objects holding none of them. ``*_ok`` flags tell whether a
     reference is a canonical UUID. ``has_map`` is about the variant's own
-    property map (``baseObject.properties.map`` for FileObject).
+    property map (``baseObject.properties.map`` for FileObject). Columns in
+    ``keep`` are carried through.
     """
     j = decode(F.col("line"), SCHEMA)
     d = F.col("j.datum")
@@ -140,7 +141,7 @@ def decode_records(lines: DataFrame) -> DataFrame:
         .when(fo.isNotNull(), F.lit(FILEOBJECT))
     )
     is_obj = is_json_object(F.col("line"), F.col("j"))
-    staged = lines.select("line_id", "capture", "dialect", "file_idx", "seq", "line", j.alias("j")).withColumn(
+    staged = lines.select("line_id", "capture", "dialect", "file_idx", "seq", "line", *keep, j.alias("j")).withColumn(
         "is_object", is_obj
     )
     is_ev = variant == EVENT
@@ -156,7 +157,7 @@ def decode_records(lines: DataFrame) -> DataFrame:
         .when(is_fo, fo["baseObject"]["properties"]["map"].isNotNull())
     )
     return staged.select(
-        "line_id", "capture", "dialect", "file_idx", "seq",
+        "line_id", "capture", "dialect", "file_idx", "seq", *keep,
         "is_object",
         (F.col("is_object") & d.isNotNull()).alias("has_datum"),
         F.when(F.col("is_object"), variant).alias("variant"),

@@ -35,7 +35,11 @@ def file_ranges(lines: DataFrame) -> DataFrame:
 
 def pack_layout(lines: DataFrame, every: int = PACK_LINES) -> DataFrame:
     """One row per published pack, empty packs at file boundaries included."""
-    ranges = file_ranges(lines)
+    return layout_of_ranges(file_ranges(lines), every)
+
+
+def layout_of_ranges(ranges: DataFrame, every: int = PACK_LINES) -> DataFrame:
+    """The pack layout from per-file ``(capture, dialect, file_idx, a, b)`` line ranges."""
     totals = ranges.groupBy("capture", "dialect").agg(F.max("b").alias("total"))
     packs = ranges.select(
         "capture", "dialect", "file_idx", "a", "b",
@@ -90,7 +94,11 @@ def pack_edges(layout: DataFrame, edges: DataFrame, every: int = PACK_LINES) ->
 
 def run_stats(lines: DataFrame, edges: DataFrame, every: int = PACK_LINES) -> DataFrame:
     """Cumulative line, edge and batch counters at the end of each part file."""
-    ranges = file_ranges(lines)
+    return stats_of_ranges(file_ranges(lines), edges, every)
+
+
+def stats_of_ranges(ranges: DataFrame, edges: DataFrame, every: int = PACK_LINES) -> DataFrame:
+    """Run counters from per-file line ranges and the edges."""
     per_file = edges.groupBy("capture", "file_idx").agg(F.count(F.lit(1)).alias("e"))
     upto = Window.partitionBy("capture").orderBy("file_idx").rowsBetween(Window.unboundedPreceding, 0)
     joined = ranges.join(per_file, ["capture", "file_idx"], "left")

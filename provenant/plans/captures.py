@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from provenant.operators import packs
 from provenant.runtime import materialize, run_dir
 from provenant.sources.lines import (
+    CDM_DIALECTS,
+    FLAT_DIALECTS,
     LINE_COLUMNS,
     append_text_in_order,
     file_index,
+    file_ranges,
     load_lines,
     read_table,
     slice_lines,
 )
 from provenant.sources.lines import capture_lines as numbered_lines
 
+ALL_DIALECTS = (*CDM_DIALECTS, *FLAT_DIALECTS)
+
 # Line position a capture is cut from by default (a long cadets log was cut there).
 DEFAULT_SLICE_START = 3_220_000
 
@@ -77,24 +82,20 @@ def slice_capture_lines(
 ) -> DataFrame:
     """Cut capture ``capture`` from line ``start`` on and append the lines as text to ``out_dir``.
 
-    Without a capture name every capture is cut at ``start``, each into its
-    own subfolder. Returns the cut lines.
+    Without a capture name every capture is cut at ``start`` in one job,
+    each into its own ``capture=<name>`` subfolder. Returns the cut lines.
     """
     lines = numbered_lines(spark, root)
-    if capture is None:
-        names = [r["capture"] for r in read_table(spark, root, "capture_files").select("capture").distinct().collect()]
-    else:
-        names = [capture]
     base = out_dir or f"{run_dir(spark, 'slice')}"
-    out = None
-    for name in sorted(names):
-        cut = slice_lines(lines, name, start)
-        target = base if capture is not None else f"{base}/{name}"
-        append_text_in_order(cut, target)
-        out = cut if out is None else out.unionByName(cut)
-    return out
+    if capture is not None:
+        cut = slice_lines(lines, capture, start)
+        append_text_in_order(cut, base)
+        return cut
+    cut = lines.filter(F.col("seq") >= F.lit(start))
+    append_text_in_order(cut.select("capture", "seq", "line"), base, by_capture=True)
+    return cut.select("line_id", "seq", "line")
 
 
 def capture_pack_layout(spark: SparkSession, root: str) -> DataFrame:
     """The 50-line message batches of every capture, empty ones included."""
-    return packs.pack_layout(numbered_lines(spark, root))
+    return packs.layout_of_ranges(file_ranges(spark, root, ALL_DIALECTS))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.functions.keys import name_uuid_keys, uuid_low64
-from provenant.operators import cdm, cdm_rules
+from provenant.operators import cdm, cdm_rules, packs
 from provenant.operators.asof import AFTER_OWN_LINE, asof_lookup, any_version
 from provenant.operators.cdm import CDM_DIALECTS_ORDER, FIVEDIRECTIONS, THEIA
 from provenant.operators.edges import (
@@ -110,18 +110,16 @@ def classify_cdm_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdm_variant_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Records per part file by datum variant and event type."""
-    lines = dialect_lines(spark, root, CDM_DIALECTS_ORDER)
-    recs = cdm.decode_records(lines).select("line_id", "is_object", "event_type")
-    single = lines.select("line_id", "capture", "file_idx", cdm.datum_variant(F.col("line")).alias("single"))
-    joined = single.join(recs, "line_id")
+    """Records per part file by datum variant and event type, in one pass over the lines."""
+    lines = dialect_lines(spark, root, CDM_DIALECTS_ORDER).withColumn("single", cdm.datum_variant(F.col("line")))
+    recs = cdm.decode_records(lines, keep=("single",))
     variant = (
         F.when(~F.col("is_object"), F.lit("undecodable"))
         .when(F.col("single").isNotNull(), F.col("single"))
         .otherwise(F.lit("other"))
     )
     event_type = F.when(F.col("single") == cdm.EVENT, F.col("event_type"))
-    return joined.groupBy("capture", "file_idx", variant.alias("variant"), event_type.alias("event_type")).agg(
+    return recs.groupBy("capture", "file_idx", variant.alias("variant"), event_type.alias("event_type")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -232,21 +230,21 @@ def fivedirections_actor_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unresolved(probes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Probes with no earlier version in their file, and where their key shows up instead."""
+    """Probes with no earlier version in their file, and where their key shows up instead.
+
+    ``declared_later``: a version of the key exists in the probe's own file
+    (so after it). ``declared_elsewhere``: one exists in another file of the
+    capture. Versions are first reduced to one row per key (per file, then
+    per capture), so a busy socket or file costs one row, not its history.
+    """
     hit = asof_lookup(probes, versions, SCOPE + ["object_uuid"], [], prefix="x_").filter(~F.col("x_found"))
     later = any_version(hit, versions, SCOPE + ["object_uuid"], SCOPE + ["object_uuid"], "declared_later")
-    per_capture = versions.select("capture", "object_uuid", "file_idx")
-    other = (
-        later.select("line_id", "capture", "file_idx", "object_uuid")
-        .join(per_capture.withColumnRenamed("file_idx", "v_file_idx"), ["capture", "object_uuid"])
-        .filter(F.col("v_file_idx") != F.col("file_idx"))
-        .select("line_id")
-        .distinct()
-        .withColumn("declared_elsewhere", F.lit(True))
-    )
-    return later.join(other, "line_id", "left").withColumn(
-        "declared_elsewhere", F.coalesce(F.col("declared_elsewhere"), F.lit(False))
+    spread = versions.groupBy("capture", "object_uuid").agg(
+        F.min("file_idx").alias("lo_idx"), F.max("file_idx").alias("hi_idx")
     )
+    joined = later.join(spread, ["capture", "object_uuid"], "left")
+    elsewhere = F.coalesce((F.col("lo_idx") != F.col("file_idx")) | (F.col("hi_idx") != F.col("file_idx")), F.lit(False))
+    return joined.withColumn("declared_elsewhere", elsewhere).drop("lo_idx", "hi_idx")
 
 
 def unresolved_flow_events(spark: SparkSession, root: str) -> DataFrame:
@@ -332,3 +330,9 @@ def cdm_rejects(spark: SparkSession, root: str) -> DataFrame:
         "line_id", "capture", "dialect", "file_idx", "seq", F.col("outcome").alias("severity"), "reason", "line"
     )
     return materialize(rejects, f"{run_dir(spark, 'cdm_rejects')}/rejects")
+
+
+def cdm_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Running line, edge and batch counters at the end of each CDM part file."""
+    _judged, edges = _resolve(spark, root, CDM_DIALECTS_ORDER)
+    return packs.run_stats(dialect_lines(spark, root, CDM_DIALECTS_ORDER), edges)

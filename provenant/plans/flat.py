@@ -59,6 +59,11 @@ def judged_lines(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLA
     return out
 
 
+def slim(judged: DataFrame) -> DataFrame:
+    """Keep the raw text only on rejected lines; edges and skipped records do not need it."""
+    return judged.withColumn("line", F.when(F.col("outcome").isin(DROP, ERROR), F.col("line")))
+
+
 def stored_judged(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, job: str = "flat") -> DataFrame:
     """The judged lines written once to the work folder and read back.
 
@@ -66,7 +71,7 @@ def stored_judged(spark: SparkSession, root: str, dialects: tuple[str, ...] = FL
     stored table, so the JSON is parsed once and each branch filters a plain
     ``outcome`` column instead of re-deriving the rule expressions.
     """
-    return materialize(judged_lines(spark, root, dialects), f"{run_dir(spark, job)}/judged")
+    return materialize(slim(judged_lines(spark, root, dialects)), f"{run_dir(spark, job)}/judged")
 
 
 def edges_of(judged: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def rejects_of(judged: DataFrame) -> DataFrame:
 
 def write_edges_and_rejects(judged: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
     """Write the edge and reject tables from one decode of the lines."""
-    judged = materialize(judged, f"{run}/judged")
+    judged = materialize(slim(judged), f"{run}/judged")
     edges = materialize(edges_of(judged), f"{run}/edges")
     rejects = materialize(rejects_of(judged), f"{run}/rejects")
     return edges, rejects

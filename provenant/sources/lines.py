@@ -157,22 +157,38 @@ def read_text_lines(spark: SparkSession, paths: list[str], scratch: str) -> Data
     )
 
 
+def file_ranges(spark: SparkSession, root: str, dialects: tuple[str, ...]) -> DataFrame:
+    """``(capture, dialect, file_idx, a, b)``: the first and last ``seq`` of each catalogued file.
+
+    Built from one row per file (the catalogue and a per-file line count), so
+    batch layouts and counters never touch the lines themselves.
+    """
+    tables = tuple(sorted({DIALECT_TABLE[d] for d in dialects}, key=LINE_TABLES.index))
+    files = delivered_files(read_table(spark, root, "capture_files")).filter(F.col("dialect").isin(list(dialects)))
+    offsets = file_offsets(files, load_lines(spark, root, tables))
+    return offsets.select(
+        "capture", "dialect", "file_idx",
+        (F.col("offset") + 1).cast("bigint").alias("a"),
+        (F.col("offset") + F.col("n_lines")).cast("bigint").alias("b"),
+    )
+
+
 def slice_lines(lines: DataFrame, capture: str, start: int) -> DataFrame:
     """Lines of one capture from position ``start`` on, inclusive."""
     return lines.filter((F.col("capture") == capture) & (F.col("seq") >= F.lit(start))).select("line_id", "seq", "line")
 
 
-def append_text_in_order(sliced: DataFrame, out_dir: str, partitions: int | None = None) -> None:
+def append_text_in_order(sliced: DataFrame, out_dir: str, partitions: int | None = None, by_capture: bool = False) -> None:
     """Append the lines as text, one per line, in ``seq`` order.
 
     Range partitioning on ``seq`` keeps part files in order of their part
-    number and spreads the work over many tasks.
+    number and spreads the work over many tasks. With ``by_capture`` each
+    capture goes to its own ``capture=<name>`` subfolder, in one job.
     """
     n = partitions or max(1, sliced.sparkSession.sparkContext.defaultParallelism)
-    (
-        sliced.repartitionByRange(n, "seq")
-        .sortWithinPartitions("seq")
-        .select("line")
-        .write.mode("append")
-        .text(out_dir)
-    )
+    keys = ["capture", "seq"] if by_capture else ["seq"]
+    ordered = sliced.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    if by_capture:
+        ordered.select("capture", "line").write.mode("append").partitionBy("capture").text(out_dir)
+    else:
+        ordered.select("line").write.mode("append").text(out_dir)

@@ -80,3 +80,15 @@ def test_read_text_lines_numbers_without_sorting(spark, tmp_path):
     for name, lines in texts.items():
         mine = sorted((r["line_no"], r["line"]) for r in got if r["file_name"] == name)
         assert mine == list(enumerate(lines, start=1)), name
+
+
+def test_slice_appends_lines_in_order(spark, root, tmp_path):
+    out = str(tmp_path / "cut")
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut" / "earlier.txt").write_text("kept\n", encoding="utf-8")
+    cut = captures.slice_capture_lines(spark, root, "p70-40", start=100, out_dir=out).collect()
+    assert sorted(r["seq"] for r in cut) == list(range(100, 111))
+    parts = sorted(p for p in (tmp_path / "cut").glob("part-*"))
+    text = "".join(p.read_text(encoding="utf-8") for p in parts).splitlines()
+    assert text == ["{}"] * 11
+    assert (tmp_path / "cut" / "earlier.txt").read_text(encoding="utf-8") == "kept\n"
