@@ -30,6 +30,85 @@ ALL_DIALECTS = (*CDM_DIALECTS, *FLAT_DIALECTS)
 DEFAULT_SLICE_START = 3_220_000
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the capture-level jobs.
+# Files: one row per delivered name, the earliest delivery giving capture and dialect;
+# offsets: lines in earlier files of the same capture, in numeric suffix order.
+_FILE_OFFSETS_SQL = r"""
+WITH files AS (
+    SELECT file_name,
+           first(capture ORDER BY arrived_at, capture, dialect, host_uuid, file_id) AS capture,
+           first(dialect ORDER BY arrived_at, capture, dialect, host_uuid, file_id) AS dialect,
+           coalesce(try_cast(regexp_extract(file_name, '\.json\.([0-9]+)$', 1) AS INTEGER), 0) AS file_idx
+    FROM capture_files
+    GROUP BY file_name
+),
+lines AS (
+    SELECT line_id, file_name, line_no, line FROM cdm_lines
+    UNION ALL SELECT line_id, file_name, line_no, line FROM sysdig_lines
+    UNION ALL SELECT line_id, file_name, line_no, line FROM etw_lines
+),
+counts AS (SELECT file_name, max(line_no) AS n_lines FROM lines GROUP BY file_name),
+offsets AS (
+    SELECT f.*, c.n_lines,
+           coalesce(sum(c.n_lines) OVER (PARTITION BY f.capture ORDER BY f.file_idx, f.file_name
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS line_offset
+    FROM files f JOIN counts c USING (file_name)
+)
+"""
+
+NUMBERED_LINES_SQL = _FILE_OFFSETS_SQL + """
+SELECT l.line_id, o.capture, o.dialect, o.file_idx, l.line_no, o.line_offset + l.line_no AS seq, l.line
+FROM lines l JOIN offsets o USING (file_name)
+"""
+
+PACK_LAYOUT_SQL = _FILE_OFFSETS_SQL + """,
+ranges AS (SELECT capture, dialect, file_idx, line_offset + 1 AS a, line_offset + n_lines AS b FROM offsets),
+totals AS (
+    SELECT capture,
+           max(CASE WHEN dialect IN ('trace', 'cadets', 'theia', 'fivedirections') THEN 1 ELSE 0 END)
+             + max(b) // 50 AS final_pack_count
+    FROM ranges GROUP BY capture
+),
+packs AS (
+    SELECT capture, file_idx, a, b, unnest(range((a - 1) // 50, b // 50 + 1)) AS pack_no FROM ranges
+),
+bounds AS (
+    SELECT *, greatest(a, pack_no * 50) AS lo, least(b, pack_no * 50 + 49) AS hi FROM packs
+)
+SELECT capture, file_idx, pack_no,
+       CASE WHEN lo <= hi THEN lo END AS first_seq,
+       CASE WHEN lo <= hi THEN hi END AS last_seq,
+       CASE WHEN lo <= hi THEN hi - lo + 1 ELSE 0 END AS n_lines,
+       final_pack_count
+FROM bounds JOIN totals USING (capture)
+"""
+
+FILE_CATALOGUE_SQL = r"""
+WITH deliveries AS (
+    SELECT capture, file_name,
+           first(dialect ORDER BY arrived_at, dialect) AS dialect,
+           coalesce(try_cast(regexp_extract(file_name, '\.json\.([0-9]+)$', 1) AS INTEGER), 0) AS file_idx,
+           count(*) AS deliveries,
+           min(arrived_at) AS first_arrival
+    FROM capture_files
+    GROUP BY capture, file_name
+),
+lines AS (
+    SELECT file_name FROM cdm_lines
+    UNION ALL SELECT file_name FROM sysdig_lines
+    UNION ALL SELECT file_name FROM etw_lines
+),
+counts AS (SELECT file_name, count(*) AS n_lines FROM lines GROUP BY file_name)
+SELECT d.capture, d.file_name, d.dialect, d.file_idx, d.deliveries, d.first_arrival,
+       coalesce(c.n_lines, 0) AS n_lines,
+       EXISTS (SELECT 1 FROM deliveries e WHERE e.capture = d.capture AND e.file_idx < d.file_idx
+                                            AND e.first_arrival > d.first_arrival) AS out_of_order,
+       (d.file_idx - (SELECT count(DISTINCT e.file_idx) FROM deliveries e
+                      WHERE e.capture = d.capture AND e.file_idx < d.file_idx))::INTEGER AS missing_before
+FROM deliveries d LEFT JOIN counts c USING (file_name)
+"""
+
+
 def capture_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write the numbered lines table, partitioned by dialect, and return it."""
     path = f"{run_dir(spark, 'capture_lines')}/lines"
