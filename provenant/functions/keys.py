@@ -27,70 +27,82 @@ _TWO_31 = 1 << 31
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
 
-def _hex_word(hex_col: Column, i: int) -> Column:
-    """The i-th unsigned 32-bit word (0..3) of a 32-digit hex string."""
-    return F.conv(F.substring(hex_col, 8 * i + 1, 8), 16, 10).cast("bigint")
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _words(s: Column) -> tuple[Column, Column, Column, Column]:
-    h = F.md5(F.encode(s, "UTF-8"))
+def _hex_word(hex_sql: str, i: int) -> str:
+    """The i-th unsigned 32-bit word (0..3) of a 32-digit hex string, as SQL."""
+    return f"cast(conv(substring({hex_sql}, {8 * i + 1}, 8), 16, 10) as bigint)"
+
+
+def _words(arg: str) -> tuple[str, str, str, str]:
+    h = f"md5(encode({arg}, 'UTF-8'))"
     w0, w1, w2, w3 = (_hex_word(h, i) for i in range(4))
-    w1 = w1.bitwiseAND(F.lit(0xFFFF0FFF)).bitwiseOR(F.lit(0x3000))
-    w2 = w2.bitwiseAND(F.lit(0x3FFFFFFF)).bitwiseOR(F.lit(0x80000000))
+    w1 = f"(({w1} & {0xFFFF0FFF}) | {0x3000})"
+    w2 = f"(({w2} & {0x3FFFFFFF}) | {0x80000000})"
     return w0, w1, w2, w3
 
 
-def _signed32(x: Column) -> Column:
-    """An unsigned 32-bit value held in a bigint, as a signed int."""
-    return F.when(x >= F.lit(_TWO_31), x - F.lit(_TWO_32)).otherwise(x).cast("int")
+def _signed32(x: str) -> str:
+    """An unsigned 32-bit value held in a bigint, as a signed int (SQL)."""
+    return f"cast(CASE WHEN {x} >= {_TWO_31} THEN {x} - {_TWO_32} ELSE {x} END as int)"
+
 
+def _keys_sql(arg: str) -> dict[str, str]:
+    w0, w1, w2, w3 = _words(arg)
+    return {
+        "msb": f"(shiftleft({w0}, 32) | {w1})",
+        "lsb": f"(shiftleft({w2}, 32) | {w3})",
+        "low32": _signed32(w3),
+        "hash32": _signed32(f"({w0} ^ {w1} ^ {w2} ^ {w3})"),
+    }
 
-def name_uuid_msb(s: Column) -> Column:
-    w0, w1, _, _ = _words(s)
-    return F.shiftleft(w0, 32).bitwiseOR(w1)
+
+def name_uuid_keys(name: str) -> Column:
+    """All four keys of ``U(value of column name)`` in one struct.
+
+    Built as one SQL expression, so the digest is computed once per row
+    (common subexpressions are shared in generated code) and the driver
+    sends one expression, not hundreds of column calls.
+    """
+    parts = ", ".join(f"'{k}', {v}" for k, v in _keys_sql(quoted(name)).items())
+    return F.expr(f"named_struct({parts})")
 
 
-def name_uuid_lsb(s: Column) -> Column:
-    _, _, w2, w3 = _words(s)
-    return F.shiftleft(w2, 32).bitwiseOR(w3)
+def name_uuid_msb(name: str) -> Column:
+    return F.expr(_keys_sql(quoted(name))["msb"])
 
 
-def name_uuid_low32(s: Column) -> Column:
-    _, _, _, w3 = _words(s)
-    return _signed32(w3)
+def name_uuid_lsb(name: str) -> Column:
+    return F.expr(_keys_sql(quoted(name))["lsb"])
 
 
-def name_uuid_hash32(s: Column) -> Column:
-    w0, w1, w2, w3 = _words(s)
-    return _signed32(w0.bitwiseXOR(w1).bitwiseXOR(w2).bitwiseXOR(w3))
+def name_uuid_low32(name: str) -> Column:
+    return F.expr(_keys_sql(quoted(name))["low32"])
 
 
-def name_uuid_keys(s: Column) -> Column:
-    """All four keys of ``U(s)`` in one struct, hashing ``s`` once."""
-    w0, w1, w2, w3 = _words(s)
-    return F.struct(
-        F.shiftleft(w0, 32).bitwiseOR(w1).alias("msb"),
-        F.shiftleft(w2, 32).bitwiseOR(w3).alias("lsb"),
-        _signed32(w3).alias("low32"),
-        _signed32(w0.bitwiseXOR(w1).bitwiseXOR(w2).bitwiseXOR(w3)).alias("hash32"),
-    )
+def name_uuid_hash32(name: str) -> Column:
+    return F.expr(_keys_sql(quoted(name))["hash32"])
 
 
 def is_canonical_uuid(s: Column) -> Column:
     return F.coalesce(s.rlike(UUID_PATTERN), F.lit(False))
 
 
-def uuid_low64(s: Column) -> Column:
+def uuid_low64(name: str) -> Column:
     """Low 64 bits of a canonical UUID text as a signed long, else null.
 
     This is the CDM host id: the last 16 hex digits, not hashed.
     """
-    hex32 = F.regexp_replace(s, "-", "")
-    hi = _hex_word(hex32, 2)
-    lo = _hex_word(hex32, 3)
-    return F.when(is_canonical_uuid(s), F.shiftleft(hi, 32).bitwiseOR(lo))
+    arg = quoted(name)
+    hex32 = f"replace({arg}, '-', '')"
+    hi, lo = _hex_word(hex32, 2), _hex_word(hex32, 3)
+    return F.expr(f"CASE WHEN {arg} RLIKE '{UUID_PATTERN}' THEN shiftleft({hi}, 32) | {lo} END")
 
 
-def constant_host_lsb(name: str) -> Column:
-    """Host id of the flat dialects: ``lsb`` of ``U(name)``, folded to a literal by Catalyst."""
-    return name_uuid_lsb(F.lit(name))
+def constant_host_lsb(address: str) -> Column:
+    """Host id of the flat dialects: ``lsb`` of ``U(address)``, folded to a literal by Catalyst."""
+    literal = "'" + address.replace("'", "''") + "'"
+    return F.expr(_keys_sql(literal)["lsb"])

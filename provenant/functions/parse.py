@@ -34,39 +34,48 @@ def wrap_int32(x: Column) -> Column:
     return (F.pmod(x + F.lit(1 << 31), F.lit(1 << 32)) - F.lit(1 << 31)).cast("int")
 
 
-def address_text(addr: Column) -> Column:
-    """Apply the host alias: ``localhost`` means 127.0.0.1."""
-    return F.when(addr == "localhost", F.lit("127.0.0.1")).otherwise(addr)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def address_usable(addr: Column) -> Column:
+def _int_sql(text: str) -> str:
+    """SQL for :func:`parse_int` of a SQL text expression."""
+    return (
+        f"CASE WHEN {text} RLIKE '{_INT_TEXT}' AND try_cast({text} AS BIGINT) BETWEEN {_I32_MIN} AND {_I32_MAX} "
+        f"THEN cast(try_cast({text} AS BIGINT) AS INT) END"
+    )
+
+
+def _address_sql(name: str) -> str:
+    """The address text with the host alias applied: ``localhost`` means 127.0.0.1."""
+    a = _quoted(name)
+    return f"(CASE WHEN {a} = 'localhost' THEN '127.0.0.1' ELSE {a} END)"
+
+
+def _usable_sql(name: str) -> str:
+    a = _address_sql(name)
+    return f"coalesce(instr({a}, '.') > 0 AND instr({a}, '/') = 0, false)"
+
+
+def address_usable(name: str) -> Column:
     """An address is usable when present, dotted and not a CIDR or path form."""
-    a = address_text(addr)
-    return F.coalesce(a.contains(".") & ~a.contains("/"), F.lit(False))
+    return F.expr(_usable_sql(name))
 
 
-def ipv4_struct(addr: Column) -> Column:
+def ipv4_struct(name: str) -> Column:
     """The first four dot-separated integers of a usable address, no range check.
 
     Null when the address is unusable or any of the four parts is not an
     integer (too few parts, IPv6, mapped forms, empty parts).
     """
-    a = address_text(addr)
-    parts = F.split(a, r"\.")
-    nums = [parse_int(F.get(parts, i)) for i in range(4)]
-    ok = address_usable(addr) & nums[0].isNotNull() & nums[1].isNotNull() & nums[2].isNotNull() & nums[3].isNotNull()
-    return F.when(
-        ok,
-        F.struct(
-            nums[0].alias("address"),
-            nums[1].alias("address_1"),
-            nums[2].alias("address_2"),
-            nums[3].alias("address_3"),
-        ),
-    )
+    parts = f"split({_address_sql(name)}, '[.]')"
+    nums = [_int_sql(f"get({parts}, {i})") for i in range(4)]
+    ok = " AND ".join([_usable_sql(name)] + [f"({n}) IS NOT NULL" for n in nums])
+    fields = ", ".join(f"'{k}', {n}" for k, n in zip(("address", "address_1", "address_2", "address_3"), nums))
+    return F.expr(f"CASE WHEN {ok} THEN named_struct({fields}) END")
 
 
-def grouped_port(port: Column) -> Column:
+def grouped_port(name: str) -> Column:
     """Fold a port written with thousands separators in base 1000.
 
     ``"49,152"`` is 49152 and ``"1,2"`` is 1002. Trailing separators are
@@ -74,18 +83,18 @@ def grouped_port(port: Column) -> Column:
     separators folds to 0; any other empty or non-integer group, or a null,
     gives null. Overflow wraps like Java int arithmetic.
     """
-    trimmed = F.regexp_replace(port, ",+$", "")
-    groups = F.split(trimmed, ",")
-    all_ok = F.forall(groups, lambda g: g.rlike(_INT_TEXT) & g.try_cast("bigint").between(_I32_MIN, _I32_MAX))
-    folded = F.aggregate(
-        groups,
-        F.lit(0).cast("bigint"),
-        lambda acc, g: F.pmod(acc * 1000 + g.cast("bigint") + F.lit(1 << 31), F.lit(1 << 32)) - F.lit(1 << 31),
-    ).cast("int")
-    return (
-        F.when(port.isNull(), F.lit(None).cast("int"))
-        .when((trimmed == "") & (port != ""), F.lit(0))
-        .when(all_ok, folded)
+    port = _quoted(name)
+    trimmed = f"regexp_replace({port}, ',+$', '')"
+    groups = f"split({trimmed}, ',')"
+    all_ok = f"forall({groups}, g -> g RLIKE '{_INT_TEXT}' AND try_cast(g AS BIGINT) BETWEEN {_I32_MIN} AND {_I32_MAX})"
+    folded = (
+        f"cast(aggregate({groups}, 0L, (acc, g) -> "
+        f"pmod(acc * 1000 + cast(g AS BIGINT) + {1 << 31}, {1 << 32}) - {1 << 31}) AS INT)"
+    )
+    return F.expr(
+        f"CASE WHEN {port} IS NULL THEN CAST(NULL AS INT) "
+        f"WHEN {trimmed} = '' AND {port} != '' THEN 0 "
+        f"WHEN {all_ok} THEN {folded} END"
     )
 
 

@@ -63,47 +63,53 @@ def asof_lookup(
     pcols = probes.columns
     k = [f"__k{i}" for i in range(len(keys))]
 
+    vb = floor_div(F.col("seq"), b).alias("__b")
     v = versions.select(
         *[F.col(c).alias(a) for c, a in zip(keys, k)],
         F.col("seq").alias("__seq"),
         F.lit(_VERSION_PHASE).alias("__ph"),
         F.struct(F.col("seq").alias("seq"), *[F.col(c) for c in values]).alias("__v"),
-    ).withColumn("__b", floor_div(F.col("__seq"), b))
-
+        vb,
+    )
     p = probes.select(
         *[F.col(c).alias(a) for c, a in zip(probe_key, k)],
         F.col("seq").alias("__seq"),
         (probe_phase if isinstance(probe_phase, Column) else F.lit(probe_phase)).alias("__ph"),
         F.struct(*[F.col(c) for c in pcols]).alias("__p"),
-    ).withColumn("__b", floor_div(F.col("__seq"), b))
+        vb,
+    )
 
     # 1-2: the version carried into each probed bucket from earlier buckets.
     last_per_bucket = v.groupBy(*k, "__b").agg(F.max_by("__v", F.col("__seq")).alias("__v"))
+    vtype = last_per_bucket.schema["__v"].dataType
+    ptype = p.schema["__p"].dataType
     keyed = F.lit(True)
     for c in k:
         keyed = keyed & F.col(c).isNotNull()
     probed = p.filter(keyed).select(*k, "__b").distinct()
-    reduced = last_per_bucket.withColumn("__o", F.lit(1)).unionByName(
-        probed.withColumn("__o", F.lit(0)).withColumn("__v", F.lit(None).cast(last_per_bucket.schema["__v"].dataType))
+    reduced = last_per_bucket.select(*k, "__b", "__v", F.lit(1).alias("__o")).unionByName(
+        probed.select(*k, "__b", F.lit(None).cast(vtype).alias("__v"), F.lit(0).alias("__o"))
     )
     upto = Window.partitionBy(*k).orderBy("__b", "__o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = (
-        reduced.withColumn("__cv", F.last("__v", ignorenulls=True).over(upto))
+        reduced.select(*k, "__b", "__o", F.last("__v", ignorenulls=True).over(upto).alias("__cv"))
         .filter((F.col("__o") == 0) & F.col("__cv").isNotNull())
-        .select(*k, "__b", F.lit(-1).cast("bigint").alias("__seq"), F.lit(-1).alias("__ph"), F.col("__cv").alias("__v"))
+        .select(
+            *k, "__b", F.lit(-1).cast("bigint").alias("__seq"), F.lit(-1).alias("__ph"), F.col("__cv").alias("__v"),
+            F.lit(None).cast(ptype).alias("__p"),
+        )
     )
 
     # 3: running last version inside each (key, bucket).
-    vtype = last_per_bucket.schema["__v"].dataType
-    ptype = p.schema["__p"].dataType
+    cols = [*k, "__seq", "__ph", "__v", "__p", "__b"]
     rows = (
-        v.withColumn("__p", F.lit(None).cast(ptype))
-        .unionByName(carried.withColumn("__p", F.lit(None).cast(ptype)))
-        .unionByName(p.withColumn("__v", F.lit(None).cast(vtype)))
+        v.select(*k, "__seq", "__ph", "__v", F.lit(None).cast(ptype).alias("__p"), "__b")
+        .unionByName(carried.select(*cols))
+        .unionByName(p.select(*k, "__seq", "__ph", F.lit(None).cast(vtype).alias("__v"), "__p", "__b"))
     )
     w = Window.partitionBy(*k, "__b").orderBy("__seq", "__ph").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hit = F.when(keyed, F.last("__v", ignorenulls=True).over(w))
-    out = rows.withColumn("__hit", hit).filter(F.col("__p").isNotNull())
+    hit = F.when(keyed, F.last("__v", ignorenulls=True).over(w)).alias("__hit")
+    out = rows.select("__p", hit).filter(F.col("__p").isNotNull())
     return out.select(
         *[F.col("__p")[c].alias(c) for c in pcols],
         F.col("__hit").isNotNull().alias(f"{prefix}found"),

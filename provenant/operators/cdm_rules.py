@@ -68,10 +68,10 @@ def _flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
 
-def _address_state(addr: Column) -> tuple[Column, Column]:
-    """``(unusable, malformed)`` of an address under the address rule."""
-    usable = address_usable(addr)
-    return ~usable, usable & ipv4_struct(addr).isNull()
+def _address_state(name: str) -> tuple[Column, Column]:
+    """``(unusable, malformed)`` of the address in column ``name`` under the address rule."""
+    usable = address_usable(name)
+    return ~usable, usable & ipv4_struct(name).isNull()
 
 
 def line_faults(recs: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def line_faults(recs: DataFrame) -> DataFrame:
     wrapper = _flag("has_path_wrapper")
     bare_wrapper = wrapper & _missing("object_path")
     nf, su, fo = v == NETFLOW, v == SUBJECT, v == FILEOBJECT
-    l_unusable, l_bad = _address_state(F.col("local_address"))
-    r_unusable, r_bad = _address_state(F.col("remote_address"))
+    l_unusable, l_bad = _address_state("local_address")
+    r_unusable, r_bad = _address_state("remote_address")
     uuid_bad = ~is_canonical_uuid(F.col("uuid"))
     ts_missing = _missing("ts")
 
@@ -157,8 +157,8 @@ def line_faults(recs: DataFrame) -> DataFrame:
 def flow_history(recs: DataFrame) -> DataFrame:
     return recs.filter((F.col("variant") == NETFLOW) & (F.col("stage") == STATE)).select(
         *SCOPE, "seq", "uuid",
-        ipv4_struct(F.col("local_address")).alias("sip"),
-        ipv4_struct(F.col("remote_address")).alias("dip"),
+        ipv4_struct("local_address").alias("sip"),
+        ipv4_struct("remote_address").alias("dip"),
         F.col("local_port").alias("sport"),
         F.col("remote_port").alias("dport"),
     )
@@ -373,16 +373,16 @@ def name_history(recs: DataFrame, loads: DataFrame, rw_loads: DataFrame, nets: D
 
 
 def _host() -> Column:
-    return uuid_low64(F.col("host_uuid")).alias("host_id")
+    return uuid_low64("host_uuid").alias("host_id")
 
 
 def _actor(uuid_col: str, name: Column) -> list[Column]:
-    k = name_uuid_keys(F.col(uuid_col))
+    k = name_uuid_keys(uuid_col)
     return [k["low32"].alias("proc_pid"), k["msb"].alias("proc_ts"), name.alias("proc_name"), F.lit("").alias("proc_cmdline")]
 
 
 def _child(uuid_col: str, name: Column) -> list[Column]:
-    k = name_uuid_keys(F.col(uuid_col))
+    k = name_uuid_keys(uuid_col)
     return [k["low32"].alias("child_pid"), k["msb"].alias("child_ts"), name.alias("child_name"), F.lit("fork").alias("child_cmdline")]
 
 
@@ -413,7 +413,7 @@ def exec_edges(loads: DataFrame) -> DataFrame:
         *_actor("p_parent_uuid", F.col("looked_name")),
         *_child("subject_uuid", F.col("load_name")),
     )
-    obj = name_uuid_keys(F.col("object_uuid"))
+    obj = name_uuid_keys("object_uuid")
     load = loads.select(
         *ORDER, F.when(F.col("p_found"), F.lit(1)).otherwise(F.lit(0)).alias("sub"), _host(),
         F.lit(PROCESS_LOAD).alias("content"), F.col("ts").alias("ts"), F.col("ts").alias("src_ts"),
@@ -433,7 +433,7 @@ def file_edges(rw: DataFrame) -> DataFrame:
         .when(_dialect_is(TRACE) & ~_flag("has_path_wrapper"), F.lit(UNKNOWN))
         .otherwise(F.col("object_path"))
     )
-    obj = name_uuid_keys(F.col("object_uuid"))
+    obj = name_uuid_keys("object_uuid")
     e = rw.select(
         *ORDER, F.lit(0).alias("sub"), _host(), "content", F.col("ts").alias("ts"), F.col("ts").alias("src_ts"),
         *_actor("subject_uuid", _actor_name()),

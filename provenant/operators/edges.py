@@ -90,8 +90,8 @@ def first_fault(checks: list[tuple[Column, str, str]]) -> Column:
 def uniform(df: DataFrame) -> DataFrame:
     """Project to the full edge schema, filling absent columns with typed nulls."""
     have = set(df.columns)
-    return df.select(
-        [F.col(c).cast(t).alias(c) if c in have else F.lit(None).cast(t).alias(c) for c, t in EDGE_TYPES.items()]
+    return df.selectExpr(
+        *[f"CAST({f'`{c}`' if c in have else 'NULL'} AS {t}) AS `{c}`" for c, t in EDGE_TYPES.items()]
     )
 
 

@@ -111,8 +111,8 @@ def normalize(lines: DataFrame) -> DataFrame:
     pid_int = parse_int(F.col("pid_text"))
     start_parent = parse_int(F.col("parent_id"))
     stop_child = parse_int(F.substring_index(F.col("parent_id"), ",", 1))
-    sip, dip = ipv4_struct(F.col("saddr")), ipv4_struct(F.col("daddr"))
-    sport, dport = grouped_port(F.col("sport")), grouped_port(F.col("dport"))
+    sip, dip = ipv4_struct("saddr"), ipv4_struct("daddr")
+    sport, dport = grouped_port("sport"), grouped_port("dport")
     fault = first_fault(
         [
             (~F.col("is_object"), DROP, "not a JSON object"),
@@ -159,14 +159,14 @@ def normalize(lines: DataFrame) -> DataFrame:
         F.col("seq").alias("ts"),
         F.lit(None).cast("bigint").alias("src_ts"),
         actor_pid.alias("proc_pid"),
-        name_uuid_lsb(F.col("actor_name")).alias("proc_ts"),
+        name_uuid_lsb("actor_name").alias("proc_ts"),
         F.col("actor_name").alias("proc_name"),
         F.lit("").alias("proc_cmdline"),
         child_pid.alias("child_pid"),
-        F.when(F.col("child_name").isNotNull(), name_uuid_lsb(F.col("child_name"))).alias("child_ts"),
+        F.when(F.col("child_name").isNotNull(), name_uuid_lsb("child_name")).alias("child_ts"),
         "child_name",
         F.when(is_start | is_stop, F.col("command_line")).alias("child_cmdline"),
-        F.when(is_file, name_uuid_lsb(F.col("file_name"))).alias("file_id"),
+        F.when(is_file, name_uuid_lsb("file_name")).alias("file_id"),
         F.when(is_file, F.col("file_name")).alias("file_path"),
         F.when(is_net, sip).alias("sip"),
         F.when(is_net, dip).alias("dip"),

@@ -168,9 +168,13 @@ def normalize(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit(EDGE))
     )
     actor_cmd = F.when(is_proc, F.col("proc_pcmdline")).otherwise(F.col("proc_cmdline"))
-    r = r.withColumn("outcome", outcome).withColumn("actor_key", name_uuid_keys(actor_cmd))
-    r = r.withColumn("child_key", F.when(is_proc, name_uuid_keys(F.col("proc_cmdline"))))
-    r = r.withColumn("file_key", F.when(is_file, name_uuid_keys(fd)))
+    r = r.withColumn("outcome", outcome).withColumn("actor_cmd", actor_cmd)
+    r = r.select(
+        "*",
+        name_uuid_keys("actor_cmd").alias("actor_key"),
+        F.when(is_proc, name_uuid_keys("proc_cmdline")).alias("child_key"),
+        F.when(is_file, name_uuid_keys("fd_name")).alias("file_key"),
+    )
     return r.select(
         "line_id", "capture", "dialect", "file_idx", "seq", "line", "outcome",
         F.col("fault.reason").alias("reason"),
@@ -183,7 +187,7 @@ def normalize(lines: DataFrame) -> DataFrame:
         F.col("actor_key.hash32").alias("proc_pid"),
         F.col("actor_key.lsb").alias("proc_ts"),
         F.when(is_proc, F.col("proc_pname")).otherwise(F.col("proc_name")).alias("proc_name"),
-        actor_cmd.alias("proc_cmdline"),
+        F.col("actor_cmd").alias("proc_cmdline"),
         F.col("child_key.hash32").alias("child_pid"),
         F.col("child_key.lsb").alias("child_ts"),
         F.when(is_proc, F.col("proc_name")).alias("child_name"),

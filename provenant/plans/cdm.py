@@ -129,7 +129,7 @@ def cdm_variant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def cdm_host_keys(spark: SparkSession, root: str) -> DataFrame:
     hosts = _events(records(spark, root)).filter(F.col("host_uuid").isNotNull()).select("host_uuid").distinct()
-    return hosts.select("host_uuid", uuid_low64(F.col("host_uuid")).alias("host_id"))
+    return hosts.select("host_uuid", uuid_low64("host_uuid").alias("host_id"))
 
 
 def cdm_entity_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def cdm_entity_keys(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("uuid").isNotNull())
         .distinct()
     )
-    k = name_uuid_keys(F.col("uuid"))
+    k = name_uuid_keys("uuid")
     return uuids.select("uuid", k["low32"].alias("proc_pid"), k["msb"].alias("proc_ts"), k["msb"].alias("file_id"))
 
 
@@ -336,3 +336,9 @@ def cdm_run_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running line, edge and batch counters at the end of each CDM part file."""
     _judged, edges = _resolve(spark, root, CDM_DIALECTS_ORDER)
     return packs.run_stats(dialect_lines(spark, root, CDM_DIALECTS_ORDER), edges)
+
+
+def cdm_progress_counters(spark: SparkSession, root: str, every: int = packs.PROGRESS_EVERY) -> DataFrame:
+    """The counters a CDM replay prints every ``every`` lines, before that line is parsed."""
+    _judged, edges = _resolve(spark, root, CDM_DIALECTS_ORDER)
+    return packs.progress(dialect_lines(spark, root, CDM_DIALECTS_ORDER), edges, every)

@@ -177,7 +177,7 @@ def stage_deliveries(deliveries: DataFrame, target: str, files: int) -> None:
     deliveries.repartitionByRange(files, "arrived_at").write.mode("append").parquet(target)
 
 
-def capture_ingest_stream(spark: SparkSession, root: str, waves: int = 2, files_per_wave: int = 4) -> DataFrame:
+def capture_ingest_stream(spark: SparkSession, root: str, waves: int = 2, files_per_wave: int = 2) -> DataFrame:
     """Ingest the CDM captures as their deliveries arrive, in ``waves`` restarts.
 
     Deliveries land in arrival order, split into ``waves`` consecutive time

@@ -1,7 +1,6 @@
 """Vertex ids: version-3 name UUID fragments, checked against known vectors."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from provenant.functions.keys import name_uuid_keys, uuid_low64
 
@@ -39,7 +38,7 @@ def _python_keys(s: str):
 
 def test_name_uuid_keys_match_vectors(spark):
     df = spark.createDataFrame([(v[0],) for v in VECTORS], "s string")
-    rows = df.select("s", name_uuid_keys(F.col("s")).alias("k")).collect()
+    rows = df.select("s", name_uuid_keys("s").alias("k")).collect()
     got = {r["s"]: (r["k"]["msb"], r["k"]["lsb"], r["k"]["low32"], r["k"]["hash32"]) for r in rows}
     for s, *want in VECTORS:
         assert got[s] == tuple(want), s
@@ -48,7 +47,7 @@ def test_name_uuid_keys_match_vectors(spark):
 
 @pytest.mark.parametrize("text", ["", "a", "x" * 5000, "Ünïcødé/路径/путь", "C:\\Windows\\a.dll"])
 def test_name_uuid_keys_match_python_for_odd_strings(spark, text):
-    row = spark.createDataFrame([(text,)], "s string").select(name_uuid_keys(F.col("s")).alias("k")).first()
+    row = spark.createDataFrame([(text,)], "s string").select(name_uuid_keys("s").alias("k")).first()
     assert (row["k"]["msb"], row["k"]["lsb"], row["k"]["low32"], row["k"]["hash32"]) == _python_keys(text)
 
 
@@ -56,5 +55,5 @@ def test_cdm_host_id_is_low_64_bits_unhashed(spark):
     df = spark.createDataFrame(
         [("11111111-2222-3333-8444-555555555555",), ("not-a-uuid",), (None,)], "s string"
     )
-    got = [r[0] for r in df.select(uuid_low64(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(uuid_low64("s")).collect()]
     assert got == [-8915907537294502571, None, None]

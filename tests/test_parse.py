@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from provenant.functions.parse import digits_address_number, grouped_port, ipv4_struct, parse_int
 
 
-def _one(spark, expr, values, ddl="v string"):
+def _one(spark, expr, values, ddl="v string", by_name=False):
     df = spark.createDataFrame([(v,) for v in values], ddl)
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v" if by_name else F.col("v"))).collect()]
 
 
 def test_parse_int_is_strict(spark):
@@ -16,13 +16,13 @@ def test_parse_int_is_strict(spark):
 
 
 def test_grouped_port_folds_base_1000(spark):
-    got = _one(spark, grouped_port, ["49,152", "1,2", "80", "80,", ",", "a,1", None, "1,,2"])
-    assert got == [49152, 1002, 80, 80, 0, None, None, None]
+    got = _one(spark, grouped_port, ["49,152", "1,2", "80", "80,", ",", "a,1", None, "1,,2", ""], by_name=True)
+    assert got == [49152, 1002, 80, 80, 0, None, None, None, None]
 
 
 def test_ipv4_struct_rules(spark):
     got = _one(spark, ipv4_struct, ["localhost", "10.0.0.9", "NA", "fe80::1", "::ffff:1.2.3.4", "1.2.3", "1.2.3.4.5",
-                                    "300.1.1.1", "10.0.0.0/8", None])
+                                    "300.1.1.1", "10.0.0.0/8", None], by_name=True)
     as_tuple = [None if g is None else tuple(g) for g in got]
     assert as_tuple == [
         (127, 0, 0, 1), (10, 0, 0, 9), None, None, None, None, (1, 2, 3, 4), (300, 1, 1, 1), None, None,
