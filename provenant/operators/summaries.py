@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from provenant.operators.edges import FILE_READ, FILE_WRITE, NET_CONNECT, PROCESS_EXEC, PROCESS_FORK, PROCESS_LOAD
 
-# Train/test cutoff of the reference capture: 2018-04-13 15:25:25.72 UTC in nanoseconds.
+# Default train/test cutoff for trace captures: 2018-04-13 15:25:25.72 UTC in nanoseconds.
 DEFAULT_CUTOFF = 1523633125720000000
 HOUR_NS = 3_600_000_000_000
 PROCESS_KINDS = (PROCESS_FORK, PROCESS_EXEC, PROCESS_LOAD)

@@ -30,7 +30,8 @@ ALL_DIALECTS = (*CDM_DIALECTS, *FLAT_DIALECTS)
 DEFAULT_SLICE_START = 3_220_000
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the capture-level jobs.
+# The capture-level results stated as SQL (DuckDB, tables as views under their names); the tests
+# run them as an independent check of the jobs.
 # Files: one row per delivered name, the earliest delivery giving capture and dialect;
 # offsets: lines in earlier files of the same capture, in numeric suffix order.
 _FILE_OFFSETS_SQL = r"""

@@ -1,4 +1,7 @@
-"""Small capture tables built in the tests, in the shape the jobs read."""
+"""Small capture tables built in the tests, in the shape the jobs read.
+
+Hosts, UUIDs, paths and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 

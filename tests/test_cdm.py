@@ -8,6 +8,7 @@ from provenant.operators.summaries import split_by_time
 from provenant.plans import cdm
 
 T = 1523633125720000000
+# A capture made up for the test; the last line is deliberately truncated.
 LINES = [
     subject("a1", "a0", "/sbin/init"),
     subject("a2", "a1", "/bin/sh"),

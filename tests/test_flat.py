@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from builders import write_captures
 from provenant.plans import flat
 
+# All log records below are made up for the tests.
 SYSDIG = [
     {"evt.type": "execve", "evt.time": 100, "proc.name": "cat", "proc.cmdline": "cat x", "proc.pname": "bash",
      "proc.pcmdline": "bash"},
@@ -18,6 +19,7 @@ SYSDIG = [
     {"evt.type": "recvfrom", "evt.time": 104, "proc.name": "bash", "proc.cmdline": "bash", "fd.name": "/run/x.sock"},
     {"evt.type": "sendto", "evt.time": 105, "proc.name": "bash", "proc.cmdline": "bash", "fd.name": "::1:5000->::1:80"},
 ]
+# Deliberately broken lines, made up for the test: blank, truncated, unmapped, repeated, non-object, no type.
 ODD_SYSDIG = [
     "",
     '{"evt.type": "read", "evt.time": 1',

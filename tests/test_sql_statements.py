@@ -1,4 +1,4 @@
-"""Capture-level jobs against their reference SQL run by DuckDB over the same tables."""
+"""Capture-level jobs against the same results stated as SQL and run by DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -36,7 +36,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_job_matches_its_sql(spark, data_dir, folder, name, job, sql):
     root = str(data_dir / folder)
     cols, want = _duck(root, sql)
     got = job(spark, root).collect()

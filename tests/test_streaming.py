@@ -41,8 +41,10 @@ def test_capture_stream_holds_early_files_and_equals_batch(spark, root, tmp_path
     rest = catalogue.filter(~F.col("file_name").endswith(".json.2"))
     first.write.mode("append").parquet(source)
     capture_stream.start(spark, source, root, out).awaitTermination()
-    held = spark.read.parquet(f"{out}/held").collect()
-    assert [r["file_name"] for r in held] == ["trace-s.json.2"]
+    held = spark.read.parquet(f"{out}/held")
+    # Each batch records the whole set still waiting; the newest batch has the current one.
+    newest = held.agg(F.max("batch_id")).first()[0]
+    assert [r["file_name"] for r in held.filter(F.col("batch_id") == newest).collect()] == ["trace-s.json.2"]
     rest.repartition(3).write.mode("append").parquet(source)
     capture_stream.start(spark, source, root, out).awaitTermination()
 

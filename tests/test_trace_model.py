@@ -1,0 +1,143 @@
+"""The trace rules as a line-by-line model, compared with the Spark plan on random captures.
+
+The model keeps the entity maps a sequential reader would (sockets, parents,
+names), reset at each part file, and emits edges as it reads. The captures
+are random but made up so that no line stops the reader: every event has a
+host, subject, time and property map; exec names, object paths, objects and
+usable addresses may be missing.
+"""
+
+import random
+
+import pytest
+
+from builders import event, netflow, subject, u, write_captures
+from provenant.plans import cdm
+
+PROCS = ["a0", "a1", "a2", "a3", "a4"]
+HOT = "a1"
+FILES = ["f1", "f2", "f3"]
+FLOWS = ["e1", "e2", "e3"]
+ADDRESSES = ["10.0.0.1", "localhost", "192.168.1.7", "NA", "fe80::1", "10.9.8.7"]
+EXECS = ["sh", "cat", "ls", None]
+PATHS = ["/bin/sh", "/tmp/x", "/etc/passwd", None]
+KINDS = ["EVENT_FORK", "EVENT_EXECUTE", "EVENT_READ", "EVENT_WRITE", "EVENT_SENDTO", "EVENT_RECVFROM",
+         "EVENT_CONNECT", "EVENT_OPEN"]
+
+
+def _usable(a):
+    return a == "localhost" or ("." in a and "/" not in a and all(p.isdigit() for p in a.split(".")[:4]))
+
+
+def _ipv4(a):
+    a = "127.0.0.1" if a == "localhost" else a
+    return tuple(int(p) for p in a.split(".")[:4])
+
+
+def _random_capture(rnd, n_files, n_lines):
+    files, records = [], []
+    for _ in range(n_files):
+        lines, recs = [], []
+        for _ in range(n_lines):
+            r = rnd.random()
+            if r < 0.15:
+                child, parent = rnd.choice(PROCS), rnd.choice(PROCS + [None])
+                rec = ("subject", child, parent)
+                lines.append(subject(child, parent, "/bin/x"))
+            elif r < 0.3:
+                f, la, ra = rnd.choice(FLOWS), rnd.choice(ADDRESSES), rnd.choice(ADDRESSES)
+                lp, rp = rnd.randrange(1, 60000), rnd.randrange(1, 60000)
+                rec = ("flow", f, la, lp, ra, rp)
+                lines.append(netflow(f, la, lp, ra, rp))
+            else:
+                kind = rnd.choice(KINDS)
+                subj = HOT if rnd.random() < 0.5 else rnd.choice(PROCS)
+                if kind == "EVENT_FORK":
+                    obj = rnd.choice(PROCS)
+                elif kind in ("EVENT_SENDTO", "EVENT_RECVFROM", "EVENT_CONNECT"):
+                    obj = rnd.choice(FLOWS)
+                else:
+                    obj = rnd.choice(FILES)
+                if rnd.random() < 0.05:
+                    obj = None
+                ts = 1_000_000 + rnd.randrange(0, 10_000)
+                ex, path = rnd.choice(EXECS), rnd.choice(PATHS)
+                rec = ("event", kind, subj, obj, ts, ex, path)
+                lines.append(event(kind, subj, obj, ts, ex, path))
+            recs.append(rec)
+        files.append(lines)
+        records.append(recs)
+    return files, records
+
+
+def _model(records):
+    """Edges as ``(seq, sub, content, actor name, target, ts)``, reading line by line."""
+    out, seq = [], 0
+    for recs in records:
+        flows, parents, names = {}, {}, {}
+        for rec in recs:
+            seq += 1
+            if rec[0] == "subject":
+                _, child, parent = rec
+                if parent is not None:
+                    parents[u(child)] = u(parent)
+                names[u(child)] = "unknown"
+                continue
+            if rec[0] == "flow":
+                _, f, la, lp, ra, rp = rec
+                if _usable(la) and _usable(ra):
+                    flows[u(f)] = (_ipv4(la), lp, _ipv4(ra), rp)
+                continue
+            _, kind, subj, obj, ts, ex, path = rec
+            if kind == "EVENT_OPEN" or obj is None:
+                continue
+            s, o = u(subj), u(obj)
+            name = ex if ex is not None else "unknown"
+            if kind == "EVENT_FORK":
+                out.append((seq, 0, "PROCESS_FORK", name, name, 0))
+                parents[o] = s
+                names[s] = name
+                names[o] = name
+            elif kind == "EVENT_EXECUTE":
+                exe = path if path is not None else "unknown"
+                parent = parents.get(s)
+                if parent is not None:
+                    out.append((seq, 0, "PROCESS_FORK", names.get(parent, "unknown"), exe, 0))
+                    out.append((seq, 1, "PROCESS_LOAD", exe, exe, ts))
+                    names[s] = exe
+                else:
+                    out.append((seq, 0, "PROCESS_LOAD", exe, exe, ts))
+            elif kind in ("EVENT_READ", "EVENT_WRITE"):
+                content = "FILE_READ" if kind == "EVENT_READ" else "FILE_WRITE"
+                out.append((seq, 0, content, name, path if path is not None else "unknown", ts))
+                names[s] = name
+            else:
+                names[s] = name
+                flow = flows.get(o)
+                if flow is not None:
+                    out.append((seq, 0, "NET_CONNECT", name, flow, ts))
+    return out
+
+
+def _target(e):
+    if e["content"] == "NET_CONNECT":
+        return (tuple(e["sip"]), e["sport"], tuple(e["dip"]), e["dport"])
+    if e["content"] == "PROCESS_FORK":
+        return e["child_name"]
+    return e["file_path"]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_trace_plan_matches_the_line_model(spark, tmp_path, seed):
+    rnd = random.Random(seed)
+    files, records = _random_capture(rnd, n_files=3, n_lines=120)
+    root = str(tmp_path)
+    write_captures(spark, root, [("trace-r", "trace", files)])
+    spark.conf.set("provenant.asof.bucketLines", "16")
+    try:
+        edges = cdm.cdm_edges(spark, root, ("trace",)).collect()
+    finally:
+        spark.conf.unset("provenant.asof.bucketLines")
+    got = sorted((e["seq"], e["sub"], e["content"], e["proc_name"], _target(e), e["ts"]) for e in edges)
+    assert all(e["host_id"] == -8915907537294502571 for e in edges)
+    assert got == sorted(_model(records))
