@@ -60,8 +60,11 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
+        w.parquet(path)
+        return df.sparkSession.read.parquet(path)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no footer scan or inference job.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
