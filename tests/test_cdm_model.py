@@ -1,10 +1,11 @@
-"""The trace rules as a line-by-line model, compared with the Spark plan on random captures.
+"""The trace and cadets rules as a line-by-line model, compared with the Spark plan on random captures.
 
 The model keeps the entity maps a sequential reader would (sockets, parents,
 names), reset at each part file, and emits edges as it reads. The captures
-are random but made up so that no line stops the reader: every event has a
-host, subject, time and property map; exec names, object paths, objects and
-usable addresses may be missing.
+are random and made up for the test: every event has a host, subject, time
+and property map; exec names, object paths, objects and usable addresses may
+be missing. trace reads on with defaults; cadets stops on a missing exec
+name (except on executes) or a missing path, and such a line writes no state.
 """
 
 import random
@@ -70,8 +71,9 @@ def _random_capture(rnd, n_files, n_lines):
     return files, records
 
 
-def _model(records):
+def _model(records, dialect="trace"):
     """Edges as ``(seq, sub, content, actor name, target, ts)``, reading line by line."""
+    strict = dialect == "cadets"
     out, seq = [], 0
     for recs in records:
         flows, parents, names = {}, {}, {}
@@ -92,6 +94,9 @@ def _model(records):
             if kind == "EVENT_OPEN" or obj is None:
                 continue
             s, o = u(subj), u(obj)
+            if strict and ((ex is None and kind != "EVENT_EXECUTE") or (path is None and kind in (
+                    "EVENT_EXECUTE", "EVENT_READ", "EVENT_WRITE"))):
+                continue
             name = ex if ex is not None else "unknown"
             if kind == "EVENT_FORK":
                 out.append((seq, 0, "PROCESS_FORK", name, name, 0))
@@ -102,7 +107,8 @@ def _model(records):
                 exe = path if path is not None else "unknown"
                 parent = parents.get(s)
                 if parent is not None:
-                    out.append((seq, 0, "PROCESS_FORK", names.get(parent, "unknown"), exe, 0))
+                    fork_ts = ts - 1 if strict else 0
+                    out.append((seq, 0, "PROCESS_FORK", names.get(parent, "unknown"), exe, fork_ts))
                     out.append((seq, 1, "PROCESS_LOAD", exe, exe, ts))
                     names[s] = exe
                 else:
@@ -127,17 +133,19 @@ def _target(e):
     return e["file_path"]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_trace_plan_matches_the_line_model(spark, tmp_path, seed):
+@pytest.mark.parametrize("dialect,seed", [("trace", 1), ("trace", 2), ("cadets", 3)])
+def test_plan_matches_the_line_model(spark, tmp_path, dialect, seed):
     rnd = random.Random(seed)
     files, records = _random_capture(rnd, n_files=3, n_lines=120)
     root = str(tmp_path)
-    write_captures(spark, root, [("trace-r", "trace", files)])
+    write_captures(spark, root, [(f"{dialect}-r", dialect, files)])
     spark.conf.set("provenant.asof.bucketLines", "16")
     try:
-        edges = cdm.cdm_edges(spark, root, ("trace",)).collect()
+        edges = cdm.cdm_edges(spark, root, (dialect,)).collect()
     finally:
         spark.conf.unset("provenant.asof.bucketLines")
     got = sorted((e["seq"], e["sub"], e["content"], e["proc_name"], _target(e), e["ts"]) for e in edges)
     assert all(e["host_id"] == -8915907537294502571 for e in edges)
-    assert got == sorted(_model(records))
+    want = sorted(_model(records, dialect))
+    assert len(want) > 100
+    assert got == want
