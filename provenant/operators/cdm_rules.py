@@ -361,7 +361,8 @@ def name_history(recs: DataFrame, loads: DataFrame, rw_loads: DataFrame, nets: D
         *SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("load_name").alias("name")
     )
     five_names = recs.filter(
-        _dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD) & F.col("object_path").isNotNull() & F.col("subject_uuid").isNotNull()
+        _dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD) & (F.col("stage") == PENDING)
+        & F.col("object_path").isNotNull()
     ).select(*SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("object_path").alias("name"))
     out = tc_subject
     for part in (theia_self, theia_parent, fork_names, actor_names, exec_names, five_names):

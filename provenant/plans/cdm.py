@@ -220,7 +220,7 @@ def resolve_exec_parents(spark: SparkSession, root: str) -> DataFrame:
 def fivedirections_actor_names(spark: SparkSession, root: str) -> DataFrame:
     recs = records(spark, root, (FIVEDIRECTIONS,))
     writes = recs.filter(
-        (F.col("content") == PROCESS_LOAD) & F.col("object_path").isNotNull() & F.col("subject_uuid").isNotNull()
+        (F.col("content") == PROCESS_LOAD) & (F.col("stage") == cdm_rules.PENDING) & F.col("object_path").isNotNull()
     ).select(*SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("object_path").alias("name"))
     probes = recs.filter(F.col("content").isin(FILE_READ, FILE_WRITE, NET_CONNECT)).select(
         "line_id", "capture", "file_idx", "seq", "subject_uuid"

@@ -1,11 +1,12 @@
-"""The trace and cadets rules as a line-by-line model, compared with the Spark plan on random captures.
+"""The trace, cadets and fivedirections rules as a line-by-line model, compared with the Spark plan.
 
 The model keeps the entity maps a sequential reader would (sockets, parents,
 names), reset at each part file, and emits edges as it reads. The captures
 are random and made up for the test: every event has a host, subject, time
 and property map; exec names, object paths, objects and usable addresses may
 be missing. trace reads on with defaults; cadets stops on a missing exec
-name (except on executes) or a missing path, and such a line writes no state.
+name (except on executes) or a missing path; fivedirections stops on a missing
+object or an execute without a path. A line the reader stops on writes no state.
 """
 
 import random
@@ -71,8 +72,55 @@ def _random_capture(rnd, n_files, n_lines):
     return files, records
 
 
+def _five_model(records):
+    """fivedirections: names come only from executes, forks only record parents."""
+    out, seq = [], 0
+    for recs in records:
+        flows, parents, names = {}, {}, {}
+        for rec in recs:
+            seq += 1
+            if rec[0] == "subject":
+                _, child, parent = rec
+                if parent is not None:
+                    parents[u(child)] = u(parent)
+                continue
+            if rec[0] == "flow":
+                _, f, la, lp, ra, rp = rec
+                if _usable(la) and _usable(ra):
+                    flows[u(f)] = (_ipv4(la), lp, _ipv4(ra), rp)
+                continue
+            _, kind, subj, obj, ts, ex, path = rec
+            if kind == "EVENT_OPEN" or obj is None:
+                continue
+            s, o = u(subj), u(obj)
+            if kind == "EVENT_FORK":
+                parents[o] = s
+            elif kind == "EVENT_EXECUTE":
+                if path is None:
+                    continue
+                names[s] = path
+                parent = parents.get(s)
+                if parent is not None:
+                    out.append((seq, 0, "PROCESS_FORK", names.get(parent, "unknown"), path, ts))
+                    out.append((seq, 1, "PROCESS_LOAD", path, path, ts))
+                else:
+                    out.append((seq, 0, "PROCESS_LOAD", path, path, ts))
+            elif kind in ("EVENT_READ", "EVENT_WRITE"):
+                if path is None:
+                    continue
+                content = "FILE_READ" if kind == "EVENT_READ" else "FILE_WRITE"
+                out.append((seq, 0, content, names.get(s, "unknown"), path, ts))
+            else:
+                flow = flows.get(o)
+                if flow is not None:
+                    out.append((seq, 0, "NET_CONNECT", names.get(s, "unknown"), flow, ts))
+    return out
+
+
 def _model(records, dialect="trace"):
     """Edges as ``(seq, sub, content, actor name, target, ts)``, reading line by line."""
+    if dialect == "fivedirections":
+        return _five_model(records)
     strict = dialect == "cadets"
     out, seq = [], 0
     for recs in records:
@@ -133,7 +181,7 @@ def _target(e):
     return e["file_path"]
 
 
-@pytest.mark.parametrize("dialect,seed", [("trace", 1), ("trace", 2), ("cadets", 3)])
+@pytest.mark.parametrize("dialect,seed", [("trace", 1), ("trace", 2), ("cadets", 3), ("fivedirections", 4)])
 def test_plan_matches_the_line_model(spark, tmp_path, dialect, seed):
     rnd = random.Random(seed)
     files, records = _random_capture(rnd, n_files=3, n_lines=120)
