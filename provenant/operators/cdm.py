@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
-from provenant.functions.jsonlines import JSON_OPTIONS, decode, is_json_object
+from provenant.functions.jsonlines import JSON_OPTIONS, text, with_decoded
 from provenant.functions.keys import is_canonical_uuid
 from provenant.operators.edges import (
     FILE_READ,
@@ -128,10 +128,9 @@ def decode_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``variant`` is Event, NetFlowObject, Subject or FileObject by precedence,
     null for objects holding none of them. ``*_ok`` flags tell whether a
     reference is a canonical UUID. ``has_map`` is about the variant's own
-    property map (``baseObject.properties.map`` for FileObject). Columns in
-    ``keep`` are carried through.
+    property map (``baseObject.properties.map`` for FileObject). ``line`` and
+    the columns in ``keep`` are carried through.
     """
-    j = decode(F.col("line"), SCHEMA)
     d = F.col("j.datum")
     ev, nf, su, fo = (d[f"{NS}.{v}"] for v in (EVENT, NETFLOW, SUBJECT, FILEOBJECT))
     variant = (
@@ -140,47 +139,52 @@ def decode_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         .when(su.isNotNull(), F.lit(SUBJECT))
         .when(fo.isNotNull(), F.lit(FILEOBJECT))
     )
-    is_obj = is_json_object(F.col("line"), F.col("j"))
-    staged = lines.select("line_id", "capture", "dialect", "file_idx", "seq", "line", *keep, j.alias("j")).withColumn(
-        "is_object", is_obj
-    )
+    kept = dict.fromkeys(["line_id", "capture", "dialect", "file_idx", "seq", "line", *keep])
+    staged = with_decoded(lines.select(*kept), SCHEMA).withColumn("is_object", F.col("j").isNotNull())
+
+    def leaf(kind: str, *path: str) -> Column:
+        value = d[f"{NS}.{kind}"]
+        for key in path:
+            value = value[key]
+        return text(value, "datum", f"{NS}.{kind}", *path)
+
     is_ev = variant == EVENT
     is_nf = variant == NETFLOW
     is_su = variant == SUBJECT
     is_fo = variant == FILEOBJECT
-    subject_raw = ev["subject"][UUID_KEY]
-    object_raw = ev["predicateObject"][UUID_KEY]
-    entity_uuid = F.when(is_nf, nf["uuid"]).when(is_su, su["uuid"]).when(is_fo, fo["uuid"])
+    subject_raw = leaf(EVENT, "subject", UUID_KEY)
+    object_raw = leaf(EVENT, "predicateObject", UUID_KEY)
+    entity_uuid = F.when(is_nf, leaf(NETFLOW, "uuid")).when(is_su, leaf(SUBJECT, "uuid")).when(is_fo, leaf(FILEOBJECT, "uuid"))
     has_map = (
         F.when(is_ev, ev["properties"]["map"].isNotNull())
         .when(is_su, su["properties"]["map"].isNotNull())
         .when(is_fo, fo["baseObject"]["properties"]["map"].isNotNull())
     )
     return staged.select(
-        "line_id", "capture", "dialect", "file_idx", "seq", *keep,
+        *kept,
         "is_object",
         (F.col("is_object") & d.isNotNull()).alias("has_datum"),
         F.when(F.col("is_object"), variant).alias("variant"),
-        F.when(is_ev, ev["type"]).alias("event_type"),
-        F.when(is_ev, ev["hostId"]).alias("host_uuid"),
+        F.when(is_ev, leaf(EVENT, "type")).alias("event_type"),
+        F.when(is_ev, leaf(EVENT, "hostId")).alias("host_uuid"),
         F.when(is_ev, ev["timestampNanos"]).alias("ts"),
         F.when(is_ev, F.lower(subject_raw)).alias("subject_uuid"),
         F.when(is_ev, is_canonical_uuid(subject_raw)).alias("subject_ok"),
         F.when(is_ev, F.lower(object_raw)).alias("object_uuid"),
         F.when(is_ev, is_canonical_uuid(object_raw)).alias("object_ok"),
-        F.when(is_ev, ev["predicateObjectPath"]["string"]).alias("object_path"),
+        F.when(is_ev, leaf(EVENT, "predicateObjectPath", "string")).alias("object_path"),
         F.when(is_ev, ev["predicateObjectPath"].isNotNull()).alias("has_path_wrapper"),
         has_map.alias("has_map"),
-        F.when(is_ev, ev["properties"]["map"]["exec"]).alias("exec"),
+        F.when(is_ev, leaf(EVENT, "properties", "map", "exec")).alias("exec"),
         F.lower(entity_uuid).alias("uuid"),
-        F.when(is_su, F.lower(su["parentSubject"][UUID_KEY])).alias("parent_uuid"),
+        F.when(is_su, F.lower(leaf(SUBJECT, "parentSubject", UUID_KEY))).alias("parent_uuid"),
         F.when(is_su, su["parentSubject"].isNotNull()).alias("has_parent"),
-        F.when(is_su, su["properties"]["map"]["path"]).alias("path"),
-        F.when(is_nf, nf["localAddress"]).alias("local_address"),
+        F.when(is_su, leaf(SUBJECT, "properties", "map", "path")).alias("path"),
+        F.when(is_nf, leaf(NETFLOW, "localAddress")).alias("local_address"),
         F.when(is_nf, nf["localPort"]).alias("local_port"),
-        F.when(is_nf, nf["remoteAddress"]).alias("remote_address"),
+        F.when(is_nf, leaf(NETFLOW, "remoteAddress")).alias("remote_address"),
         F.when(is_nf, nf["remotePort"]).alias("remote_port"),
-        F.when(is_fo, fo["baseObject"]["properties"]["map"]["filename"]).alias("filename"),
+        F.when(is_fo, leaf(FILEOBJECT, "baseObject", "properties", "map", "filename")).alias("filename"),
     )
 
 

@@ -55,6 +55,7 @@ STATE = "state"
 PENDING = "pending"
 UNKNOWN = "unknown"
 SCOPE = ["capture", "file_idx"]
+NO_PROPERTIES = "missing properties.map"
 
 def _dialect_is(*names: str) -> Column:
     return F.col("dialect").isin(*names)
@@ -97,7 +98,6 @@ def line_faults(recs: DataFrame) -> DataFrame:
         (~F.col("is_object"), ERROR, "not a JSON object"),
         (~F.col("has_datum"), ERROR, "no datum object"),
         ((v == EVENT) & _missing("event_type"), ERROR, "missing event type"),
-        (ev & ~is_canonical_uuid(F.col("host_uuid")), ERROR, "missing or malformed hostId"),
         (ev & ~_flag("subject_ok"), ERROR, "missing or malformed subject"),
         (ev & _dialect_is(TRACE, CADETS) & _missing("object_uuid"), DROP, "missing predicateObject"),
         (ev & _missing("object_uuid"), ERROR, "missing predicateObject"),
@@ -133,7 +133,7 @@ def line_faults(recs: DataFrame) -> DataFrame:
         (su & uuid_bad, ERROR, "missing or malformed uuid"),
         (su & _dialect_is(THEIA) & ~_flag("has_parent"), ERROR, "missing parentSubject"),
         (su & _flag("has_parent") & ~is_canonical_uuid(F.col("parent_uuid")), ERROR, "malformed parentSubject"),
-        (su & _dialect_is(THEIA) & no_map, ERROR, "missing properties.map"),
+        (su & _dialect_is(THEIA) & no_map, ERROR, NO_PROPERTIES),
         # file declarations (theia only reads them)
         (fo & _dialect_is(THEIA) & no_map, ERROR, "missing baseObject.properties.map"),
         (fo & _dialect_is(THEIA) & uuid_bad, ERROR, "missing or malformed uuid"),
@@ -148,7 +148,10 @@ def line_faults(recs: DataFrame) -> DataFrame:
         .when(fo & _dialect_is(THEIA), F.lit(STATE))
         .otherwise(F.lit(UNMAPPED))
     )
-    return recs.withColumn("fault", fault).withColumn("stage", stage)
+    judged = recs.withColumn("fault", fault).withColumn("stage", stage)
+    # The text stays with the lines that are rejects or may become so by a lookup.
+    by_lookup = (F.col("stage") == PENDING) & (net | ((rw | load) & _dialect_is(THEIA)))
+    return judged.withColumn("line", F.when(F.col("stage").isin(DROP, ERROR) | by_lookup, F.col("line")))
 
 
 # --- histories from records -------------------------------------------------
@@ -165,8 +168,10 @@ def flow_history(recs: DataFrame) -> DataFrame:
 
 
 def parent_history(recs: DataFrame) -> DataFrame:
+    # A theia Subject without properties has no name to write, but its parent counts.
+    written = (F.col("stage") == STATE) | (F.col("fault.reason") == NO_PROPERTIES)
     subjects = recs.filter(
-        (F.col("variant") == SUBJECT) & (F.col("stage") == STATE) & F.col("parent_uuid").isNotNull()
+        (F.col("variant") == SUBJECT) & written & F.col("parent_uuid").isNotNull()
     ).select(*SCOPE, "seq", F.col("uuid").alias("child_uuid"), "parent_uuid", F.lit("subject").alias("source"))
     forks = recs.filter(
         (F.col("content") == PROCESS_FORK) & F.col("stage").isin(PENDING, STATE)
@@ -206,126 +211,128 @@ def _as_is(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def first_lookups(recs: DataFrame, keep: Stage = _as_is) -> dict[str, DataFrame]:
-    """Flow, file and parent lookups, which depend on records only.
+def checked_events(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
+    """``(rw_loads, nets)``: events that need a file or socket, with what they found and ``fault``.
 
-    Returns the frames later steps need: ``pending`` and ``other`` lines,
-    ``forks``, ``rw_loads`` (executes, reads and writes with their file
-    lookup and post-lookup fault), ``loads`` (executes that passed, with
-    their parent) and ``nets`` (network events with their socket).
-    ``keep(df, name)`` is applied to each looked-up frame; jobs pass one
-    that writes the frame out, so later steps start from a stored table.
+    ``rw_loads`` are executes, reads and writes; only theia looks their file
+    up. ``nets`` are network events. These are the only lookups that can turn a
+    line into a reject. ``keep(df, name)`` is applied to each frame; jobs pass
+    one that writes the frame out, so later steps start from a stored table.
     """
     pending = recs.filter(F.col("stage") == PENDING)
-    other = recs.filter(F.col("stage") != PENDING)
     c = F.col("content")
+    file_event = c.isin(PROCESS_LOAD, FILE_READ, FILE_WRITE)
+    theia_files = asof_lookup(
+        pending.filter(_dialect_is(THEIA) & file_event),
+        file_history(recs).withColumnRenamed("uuid", "object_uuid"),
+        SCOPE + ["object_uuid"], ["name"], prefix="f_",
+    )
+    rw_loads = theia_files.unionByName(pending.filter(~_dialect_is(THEIA) & file_event), allowMissingColumns=True)
+    undeclared = F.struct(F.lit(DROP).alias("severity"), F.lit("file not declared in this part").alias("reason"))
+    no_time = F.struct(F.lit(ERROR).alias("severity"), F.lit("missing timestampNanos").alias("reason"))
+    fault = F.when(_dialect_is(THEIA) & ~_flag("f_found"), undeclared).when(
+        _dialect_is(THEIA) & (c == PROCESS_LOAD) & F.col("ts").isNull(), no_time
+    )
+    return keep(rw_loads.withColumn("fault", fault), "rw_loads"), keep(with_sockets(recs), "nets")
 
-    flows = flow_history(recs)
-    parents = parent_history(recs)
-    files = file_history(recs)
 
-    # Flow lookups for network events.
+def with_sockets(recs: DataFrame) -> DataFrame:
+    """Network events with the socket in force, and the fault of those without one."""
     nets = asof_lookup(
-        pending.filter(c == NET_CONNECT), flows.withColumnRenamed("uuid", "object_uuid"),
+        recs.filter((F.col("stage") == PENDING) & (F.col("content") == NET_CONNECT)),
+        flow_history(recs).withColumnRenamed("uuid", "object_uuid"),
         SCOPE + ["object_uuid"], ["sip", "dip", "sport", "dport"], prefix="n_",
     )
-    # File-name lookups for theia executes, reads and writes.
-    theia_files = asof_lookup(
-        pending.filter(_dialect_is(THEIA) & c.isin(PROCESS_LOAD, FILE_READ, FILE_WRITE)),
-        files.withColumnRenamed("uuid", "object_uuid"),
-        SCOPE + ["object_uuid"], ["name"], prefix="f_",
-    )
-    other_rw = pending.filter(~_dialect_is(THEIA) & c.isin(PROCESS_LOAD, FILE_READ, FILE_WRITE))
-    rw_loads = theia_files.unionByName(other_rw, allowMissingColumns=True)
-    forks = pending.filter(c == PROCESS_FORK)
-
-    # Post-lookup outcomes for executes and file events.
-    theia_miss = _dialect_is(THEIA) & ~_flag("f_found")
-    post = (
-        F.when(theia_miss, F.struct(F.lit(DROP).alias("severity"), F.lit("file not declared in this part").alias("reason")))
-        .when(
-            _dialect_is(THEIA) & (c == PROCESS_LOAD) & F.col("ts").isNull(),
-            F.struct(F.lit(ERROR).alias("severity"), F.lit("missing timestampNanos").alias("reason")),
-        )
-    )
-    rw_loads = keep(rw_loads.withColumn("fault", post), "rw_loads")
-    loads = rw_loads.filter((c == PROCESS_LOAD) & F.col("fault").isNull())
-    loads = asof_lookup(
-        loads, parents.withColumnRenamed("child_uuid", "subject_uuid"),
+    undeclared = F.struct(F.lit(DROP).alias("severity"), F.lit("socket not declared in this part").alias("reason"))
+    return nets.withColumn("fault", F.when(~F.col("n_found"), undeclared))
+
+
+def with_parents(recs: DataFrame, rw_loads: DataFrame) -> DataFrame:
+    """The executes among ``rw_loads`` that passed, with their parent and executable name."""
+    return asof_lookup(
+        rw_loads.filter((F.col("content") == PROCESS_LOAD) & F.col("fault").isNull()),
+        parent_history(recs).withColumnRenamed("child_uuid", "subject_uuid"),
         SCOPE + ["subject_uuid"], ["parent_uuid"], prefix="p_",
     ).withColumn("load_name", _load_name())
-    loads = keep(loads, "loads")
 
-    nets = nets.withColumn(
-        "fault",
-        F.when(~F.col("n_found"), F.struct(F.lit(DROP).alias("severity"), F.lit("socket not declared in this part").alias("reason"))),
+
+def name_inputs(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
+    rw_loads, nets = checked_events(recs, keep)
+    return keep(with_parents(recs, rw_loads), "loads"), rw_loads, nets
+
+
+JUDGED = ["line_id", "capture", "dialect", "file_idx", "seq", "outcome", "reason", "line"]
+
+
+def judge(recs: DataFrame, rw_loads: DataFrame, nets: DataFrame) -> DataFrame:
+    """Every line with its final outcome; rejected ones with their text."""
+    done = recs.filter((F.col("stage") != PENDING) | (F.col("content") == PROCESS_FORK))
+    settled = F.when(F.col("stage") == PENDING, F.lit(EDGE)).otherwise(F.col("stage"))
+    parts = [(done, settled)] + [(part, F.coalesce("fault.severity", F.lit(EDGE))) for part in (rw_loads, nets)]
+    first, *rest = [
+        part.withColumn("outcome", outcome)
+        .withColumn("reason", F.col("fault.reason"))
+        .withColumn("line", F.when(F.col("outcome").isin(DROP, ERROR), F.col("line")))
+        .select(*JUDGED)
+        for part, outcome in parts
+    ]
+    for part in rest:
+        first = first.unionByName(part)
+    return first
+
+
+def with_names(recs: DataFrame, probes: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """``probes`` with ``looked_name``, the name in force of the process ``name_key``."""
+    phase = F.when(_dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD), F.lit(AFTER_OWN_LINE)).otherwise(F.lit(BEFORE_OWN_LINE))
+    looked = asof_lookup(
+        probes, name_history(recs, *inputs).withColumnRenamed("uuid", "name_key"), SCOPE + ["name_key"], ["name"],
+        probe_phase=phase, prefix="m_",
     )
-    nets = keep(nets, "nets")
-    return {"pending": pending, "other": other, "forks": forks, "rw_loads": rw_loads, "loads": loads, "nets": nets}
+    return looked.withColumn("looked_name", F.coalesce(F.col("m_name"), F.lit(UNKNOWN)))
 
 
-def name_inputs(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
-    f = first_lookups(recs, keep)
-    return f["loads"], f["rw_loads"], f["nets"]
+def executes(recs: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """The two edges of every execute; its parent's name is the only name looked up."""
+    loads = inputs[0]
+    named = with_names(recs, loads.filter("p_found").withColumn("name_key", F.col("p_parent_uuid")), inputs)
+    return exec_edges(named.unionByName(loads.filter("not p_found"), allowMissingColumns=True))
 
 
 def resolve(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
     """``(judged, edges)``: every line with its final outcome, and the edge table.
 
     ``recs`` are classified records with :func:`line_faults` applied.
-    ``keep`` stores intermediate frames (see :func:`first_lookups`).
+    ``keep`` stores intermediate frames (see :func:`checked_events`).
     """
-    f = first_lookups(recs, keep)
-    pending, other, forks, rw_loads, loads, nets = (
-        f[k] for k in ("pending", "other", "forks", "rw_loads", "loads", "nets")
-    )
+    inputs = loads, rw_loads, nets = name_inputs(recs, keep)
     c = F.col("content")
 
-    # Name history, per dialect's write rules.
-    names = name_history(recs, loads, rw_loads, nets)
-
     # Name lookups: actor names of theia and fivedirections reads, writes and
     # network events; parent names of executes with a known parent.
-    actor_probes = (
+    actors = (
         rw_loads.filter(c.isin(FILE_READ, FILE_WRITE) & F.col("fault").isNull())
         .unionByName(nets.filter(F.col("fault").isNull()), allowMissingColumns=True)
     )
-    named_actor = actor_probes.filter(_dialect_is(THEIA, FIVEDIRECTIONS)).withColumn("name_key", F.col("subject_uuid"))
-    plain_actor = actor_probes.filter(_dialect_is(TRACE, CADETS))
-    parent_probe = loads.filter(F.col("p_found")).withColumn("name_key", F.col("p_parent_uuid"))
-    probes = named_actor.unionByName(parent_probe, allowMissingColumns=True)
-    phase = F.when(_dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD), F.lit(AFTER_OWN_LINE)).otherwise(F.lit(BEFORE_OWN_LINE))
-    looked = asof_lookup(
-        probes, names.withColumnRenamed("uuid", "name_key"), SCOPE + ["name_key"], ["name"],
-        probe_phase=phase, prefix="m_",
-    )
-    looked = looked.withColumn("looked_name", F.coalesce(F.col("m_name"), F.lit(UNKNOWN)))
-    resolved_actor = looked.filter(F.col("content") != PROCESS_LOAD).unionByName(plain_actor, allowMissingColumns=True)
-    resolved_loads = looked.filter(F.col("content") == PROCESS_LOAD).unionByName(
-        loads.filter(~F.col("p_found")), allowMissingColumns=True
-    )
-
+    named_actor = actors.filter(_dialect_is(THEIA, FIVEDIRECTIONS)).withColumn("name_key", F.col("subject_uuid"))
+    parents = loads.filter("p_found").withColumn("name_key", F.col("p_parent_uuid"))
+    looked = with_names(recs, named_actor.unionByName(parents, allowMissingColumns=True), inputs)
+    actors = looked.filter(c != PROCESS_LOAD).unionByName(actors.filter(_dialect_is(TRACE, CADETS)), allowMissingColumns=True)
+    loads = looked.filter(c == PROCESS_LOAD).unionByName(loads.filter("not p_found"), allowMissingColumns=True)
+    forks = recs.filter((F.col("stage") == PENDING) & (c == PROCESS_FORK))
     edges = (
         fork_edges(forks)
-        .unionByName(exec_edges(resolved_loads))
-        .unionByName(file_edges(resolved_actor.filter(F.col("content").isin(FILE_READ, FILE_WRITE))))
-        .unionByName(net_edges(resolved_actor.filter(F.col("content") == NET_CONNECT)))
+        .unionByName(exec_edges(loads))
+        .unionByName(file_edges(actors.filter(c.isin(FILE_READ, FILE_WRITE))))
+        .unionByName(net_edges(actors.filter(c == NET_CONNECT)))
     )
+    return judge(recs, rw_loads, nets), edges
 
-    failed = rw_loads.filter(F.col("fault").isNotNull()).unionByName(
-        nets.filter(F.col("fault").isNotNull()), allowMissingColumns=True
-    )
-    judged_cols = ["line_id", "capture", "dialect", "file_idx", "seq", "outcome", "reason"]
-    judged = (
-        other.select(*judged_cols[:5], F.col("stage").alias("outcome"), F.col("fault.reason").alias("reason"))
-        .unionByName(failed.select(*judged_cols[:5], F.col("fault.severity").alias("outcome"), F.col("fault.reason").alias("reason")))
-        .unionByName(
-            pending.join(failed.select("line_id"), "line_id", "left_anti").select(
-                *judged_cols[:5], F.lit(EDGE).alias("outcome"), F.lit(None).cast("string").alias("reason")
-            )
-        )
-    )
-    return judged, edges
+
+def five_names(recs: DataFrame) -> DataFrame:
+    """fivedirections: every execute with a path names its subject, whatever else it lacks."""
+    return recs.filter(
+        _dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD) & F.col("object_path").isNotNull()
+    ).select(*SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("object_path").alias("name"))
 
 
 def name_history(recs: DataFrame, loads: DataFrame, rw_loads: DataFrame, nets: DataFrame) -> DataFrame:
@@ -360,12 +367,8 @@ def name_history(recs: DataFrame, loads: DataFrame, rw_loads: DataFrame, nets: D
     exec_names = loads.filter((_dialect_is(TRACE, CADETS) & F.col("p_found")) | _dialect_is(THEIA)).select(
         *SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("load_name").alias("name")
     )
-    five_names = recs.filter(
-        _dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD) & (F.col("stage") == PENDING)
-        & F.col("object_path").isNotNull()
-    ).select(*SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("object_path").alias("name"))
     out = tc_subject
-    for part in (theia_self, theia_parent, fork_names, actor_names, exec_names, five_names):
+    for part in (theia_self, theia_parent, fork_names, actor_names, exec_names, five_names(recs)):
         out = out.unionByName(part.select(*cols))
     return out
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from provenant.functions.jsonlines import JSON_OPTIONS, decode, is_json_object, struct_of
+from provenant.functions.jsonlines import JSON_OPTIONS, struct_of, with_decoded
 from provenant.functions.keys import constant_host_lsb, name_uuid_lsb
 from provenant.functions.parse import grouped_port, ipv4_struct, parse_int
 from provenant.operators.edges import (
@@ -74,10 +74,9 @@ def decode_records(lines: DataFrame, all_pids: bool = False) -> DataFrame:
     ``pid`` (the integer form) is only read by the process events, so it is
     decoded for those alone unless ``all_pids`` asks for every row.
     """
-    j = decode(F.col("line"), SCHEMA)
-    base = lines.select("line_id", "capture", "dialect", "file_idx", "seq", "line", j.alias("j")).select(
+    base = with_decoded(lines.select("line_id", "capture", "dialect", "file_idx", "seq", "line"), SCHEMA).select(
         "line_id", "capture", "dialect", "file_idx", "seq", "line",
-        is_json_object(F.col("line"), F.col("j")).alias("is_object"),
+        F.col("j").isNotNull().alias("is_object"),
         *[F.col("j")[key].alias(name) for name, key in RECORD_FIELDS.items()],
     )
     wanted = F.col("is_object") if all_pids else F.col("event_name").isin(START, STOP)

@@ -19,6 +19,7 @@ from provenant.sources.lines import CDM_DIALECTS
 
 PACK_LINES = 50
 PROGRESS_EVERY = 300_000
+STRETCH_PACKS = 100_000
 
 
 def counter_start(dialect_col) -> F.Column:
@@ -41,9 +42,15 @@ def pack_layout(lines: DataFrame, every: int = PACK_LINES) -> DataFrame:
 def layout_of_ranges(ranges: DataFrame, every: int = PACK_LINES) -> DataFrame:
     """The pack layout from per-file ``(capture, dialect, file_idx, a, b)`` line ranges."""
     totals = ranges.groupBy("capture", "dialect").agg(F.max("b").alias("total"))
-    packs = ranges.select(
+    # One row per file gives any number of packs: stretches of them are dealt out before they are listed.
+    first, last = floor_div(F.col("a") - 1, every), floor_div(F.col("b"), every)
+    stretches = ranges.select(
+        "capture", "dialect", "file_idx", "a", "b", last.alias("last"),
+        F.explode(F.sequence(first, last, F.lit(STRETCH_PACKS).cast("bigint"))).alias("first"),
+    ).repartition("capture", "file_idx", "first")
+    packs = stretches.select(
         "capture", "dialect", "file_idx", "a", "b",
-        F.explode(F.sequence(floor_div(F.col("a") - 1, every), floor_div(F.col("b"), every))).alias("pack_no"),
+        F.explode(F.sequence(F.col("first"), F.least(F.col("first") + (STRETCH_PACKS - 1), F.col("last")))).alias("pack_no"),
     )
     lo = F.greatest(F.col("a"), F.col("pack_no") * every)
     hi = F.least(F.col("b"), F.col("pack_no") * every + (every - 1))

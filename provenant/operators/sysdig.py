@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from provenant.functions.jsonlines import decode, is_json_object, struct_of
+from provenant.functions.jsonlines import struct_of, text, with_decoded
 from provenant.functions.keys import constant_host_lsb, name_uuid_keys
 from provenant.functions.parse import digits_address_number, parse_int
 from provenant.operators.edges import (
@@ -74,14 +74,11 @@ RECORD_FIELDS = {
 
 def decode_records(lines: DataFrame) -> DataFrame:
     """Every sysdig line with its decoded fields and an ``is_object`` flag."""
-    j = decode(F.col("line"), SCHEMA)
-    return lines.select(
+    read = lambda key: F.col("j")[key] if key == "evt.time" else text(F.col("j")[key], key)
+    return with_decoded(lines.select("line_id", "capture", "dialect", "file_idx", "seq", "line"), SCHEMA).select(
         "line_id", "capture", "dialect", "file_idx", "seq", "line",
-        j.alias("j"),
-    ).select(
-        "line_id", "capture", "dialect", "file_idx", "seq", "line",
-        is_json_object(F.col("line"), F.col("j")).alias("is_object"),
-        *[F.col("j")[key].alias(name) for name, key in RECORD_FIELDS.items()],
+        F.col("j").isNotNull().alias("is_object"),
+        *[read(key).alias(name) for name, key in RECORD_FIELDS.items()],
     )
 
 

@@ -25,8 +25,9 @@ from provenant.operators.edges import (
     NET_CONNECT,
     PROCESS_FORK,
     PROCESS_LOAD,
+    REJECT_COLUMNS,
 )
-from provenant.runtime import join_small, materialize, run_dir
+from provenant.runtime import materialize, run_dir
 from provenant.sources.lines import dialect_lines
 
 SCOPE = cdm_rules.SCOPE
@@ -41,10 +42,14 @@ CDM_EDGE = [
 ]
 
 
+def plain_records(spark: SparkSession, root: str, dialects: tuple[str, ...] = CDM_DIALECTS_ORDER) -> DataFrame:
+    """Decoded and classified CDM records, for jobs that read them in one pass."""
+    return cdm.classify(cdm.decode_records(dialect_lines(spark, root, dialects)))
+
+
 def records(spark: SparkSession, root: str, dialects: tuple[str, ...] = CDM_DIALECTS_ORDER) -> DataFrame:
     """Decoded, classified and judged CDM records, written once and read back."""
-    recs = cdm_rules.line_faults(cdm.classify(cdm.decode_records(dialect_lines(spark, root, dialects))))
-    return materialize(recs, f"{run_dir(spark, 'cdm_records')}/records")
+    return materialize(cdm_rules.line_faults(plain_records(spark, root, dialects)), f"{run_dir(spark, 'cdm_records')}/records")
 
 
 def _events(recs: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ ORDER5 = ["line_id", "capture", "dialect", "file_idx", "seq"]
 
 
 def cdm_event_records(spark: SparkSession, root: str) -> DataFrame:
-    return _events(records(spark, root)).select(
+    return _events(plain_records(spark, root)).select(
         *ORDER5, "event_type", "host_uuid", "ts", "subject_uuid", "object_uuid", "object_path", "exec",
         F.coalesce(F.col("has_path_wrapper"), F.lit(False)).alias("has_path_wrapper"),
         F.coalesce(F.col("has_map"), F.lit(False)).alias("has_map"),
@@ -86,25 +91,25 @@ def cdm_event_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdm_subject_records(spark: SparkSession, root: str) -> DataFrame:
-    return records(spark, root).filter(F.col("variant") == cdm.SUBJECT).select(
+    return plain_records(spark, root).filter(F.col("variant") == cdm.SUBJECT).select(
         *ORDER5, "uuid", "parent_uuid", "path", F.coalesce(F.col("has_map"), F.lit(False)).alias("has_map")
     )
 
 
 def cdm_netflow_records(spark: SparkSession, root: str) -> DataFrame:
-    return records(spark, root).filter(F.col("variant") == cdm.NETFLOW).select(
+    return plain_records(spark, root).filter(F.col("variant") == cdm.NETFLOW).select(
         *ORDER5, "uuid", "local_address", "local_port", "remote_address", "remote_port"
     )
 
 
 def cdm_fileobject_records(spark: SparkSession, root: str) -> DataFrame:
-    return records(spark, root).filter(F.col("variant") == cdm.FILEOBJECT).select(
+    return plain_records(spark, root).filter(F.col("variant") == cdm.FILEOBJECT).select(
         *ORDER5, "uuid", "filename", F.coalesce(F.col("has_map"), F.lit(False)).alias("has_map")
     )
 
 
 def classify_cdm_events(spark: SparkSession, root: str) -> DataFrame:
-    return _events(records(spark, root)).filter(F.col("content").isNotNull()).select(
+    return _events(plain_records(spark, root)).filter(F.col("content").isNotNull()).select(
         "line_id", "capture", "dialect", "seq", "event_type", "content", "direction"
     )
 
@@ -128,20 +133,14 @@ def cdm_variant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdm_host_keys(spark: SparkSession, root: str) -> DataFrame:
-    hosts = _events(records(spark, root)).filter(F.col("host_uuid").isNotNull()).select("host_uuid").distinct()
+    hosts = _events(plain_records(spark, root)).filter(F.col("host_uuid").isNotNull()).select("host_uuid").distinct()
     return hosts.select("host_uuid", uuid_low64("host_uuid").alias("host_id"))
 
 
 def cdm_entity_keys(spark: SparkSession, root: str) -> DataFrame:
-    recs = records(spark, root)
-    ev = _events(recs)
-    uuids = (
-        ev.select(F.col("subject_uuid").alias("uuid"))
-        .unionByName(ev.select(F.col("object_uuid").alias("uuid")))
-        .unionByName(recs.filter(F.col("variant") == cdm.SUBJECT).select("uuid"))
-        .filter(F.col("uuid").isNotNull())
-        .distinct()
-    )
+    own = F.when(F.col("variant") == cdm.SUBJECT, F.col("uuid"))
+    found = plain_records(spark, root).select(F.explode(F.array("subject_uuid", "object_uuid", own)).alias("uuid"))
+    uuids = found.filter(F.col("uuid").isNotNull()).distinct()
     k = name_uuid_keys("uuid")
     return uuids.select("uuid", k["low32"].alias("proc_pid"), k["msb"].alias("proc_ts"), k["msb"].alias("file_id"))
 
@@ -219,9 +218,7 @@ def resolve_exec_parents(spark: SparkSession, root: str) -> DataFrame:
 
 def fivedirections_actor_names(spark: SparkSession, root: str) -> DataFrame:
     recs = records(spark, root, (FIVEDIRECTIONS,))
-    writes = recs.filter(
-        (F.col("content") == PROCESS_LOAD) & (F.col("stage") == cdm_rules.PENDING) & F.col("object_path").isNotNull()
-    ).select(*SCOPE, "seq", F.col("subject_uuid").alias("uuid"), F.col("object_path").alias("name"))
+    writes = cdm_rules.five_names(recs)
     probes = recs.filter(F.col("content").isin(FILE_READ, FILE_WRITE, NET_CONNECT)).select(
         "line_id", "capture", "file_idx", "seq", "subject_uuid"
     )
@@ -283,19 +280,23 @@ def cdm_fork_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdm_exec_edges(spark: SparkSession, root: str) -> DataFrame:
-    e = cdm_edges(spark, root)
-    loads = e.filter(F.col("content") == PROCESS_LOAD).select("line_id")
-    return e.join(loads, "line_id", "left_semi").select(*CDM_EDGE)
+    recs = records(spark, root)
+    inputs = cdm_rules.name_inputs(recs, _stage(run_dir(spark, "cdm_executes")))
+    return cdm_rules.executes(recs, inputs).select(*CDM_EDGE)
 
 
 def trace_cadets_file_edges(spark: SparkSession, root: str) -> DataFrame:
-    e = cdm_edges(spark, root, ("trace", "cadets"))
-    return e.filter(F.col("content").isin(FILE_READ, FILE_WRITE)).select(*FILE_EDGE)
+    """Reads and writes carry their process name and path, so no entity is looked up."""
+    recs = records(spark, root, ("trace", "cadets"))
+    rw = recs.filter((F.col("stage") == cdm_rules.PENDING) & F.col("content").isin(FILE_READ, FILE_WRITE))
+    unnamed = {c: F.lit(None).cast("string") for c in ("f_name", "looked_name")}
+    return cdm_rules.file_edges(rw.withColumns(unnamed)).select(*FILE_EDGE)
 
 
 def trace_cadets_net_edges(spark: SparkSession, root: str) -> DataFrame:
-    e = cdm_edges(spark, root, ("trace", "cadets"))
-    return e.filter(F.col("content") == NET_CONNECT).select(*NET_EDGE)
+    """Network events carry their process name; only the socket is looked up."""
+    nets = cdm_rules.with_sockets(records(spark, root, ("trace", "cadets"))).filter("n_found")
+    return cdm_rules.net_edges(nets.withColumn("looked_name", F.lit(None).cast("string"))).select(*NET_EDGE)
 
 
 def fivedirections_file_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -316,20 +317,19 @@ def theia_read_write_net_edges(spark: SparkSession, root: str) -> DataFrame:
 # --- rejects -----------------------------------------------------------------------------------------
 
 
-def cdm_judged(spark: SparkSession, root: str, dialects: tuple[str, ...] = CDM_DIALECTS_ORDER) -> DataFrame:
-    return _resolve(spark, root, dialects)[0]
+def rejects_of(judged: DataFrame) -> DataFrame:
+    """The judged lines that a producer would skip (drop) or stop on (error), with their text."""
+    return judged.filter(F.col("outcome").isin(DROP, ERROR)).withColumnRenamed("outcome", "severity").select(*REJECT_COLUMNS)
 
 
 def cdm_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Lines each CDM dialect would skip (drop) or stop on (error), with their text."""
-    judged = cdm_judged(spark, root)
-    lines = dialect_lines(spark, root, CDM_DIALECTS_ORDER).select("line_id", "line")
-    bad = judged.filter(F.col("outcome").isin(DROP, ERROR))
-    # The text is joined from the lines; the rejects are broadcast only while their count is small.
-    rejects = join_small(lines, bad, "line_id").select(
-        "line_id", "capture", "dialect", "file_idx", "seq", F.col("outcome").alias("severity"), "reason", "line"
-    )
-    return materialize(rejects, f"{run_dir(spark, 'cdm_rejects')}/rejects")
+    """Lines each CDM dialect would skip or stop on.
+
+    That depends on the records and on the first lookups alone; no edge is built.
+    """
+    recs = records(spark, root)
+    judged = cdm_rules.judge(recs, *cdm_rules.checked_events(recs))
+    return materialize(rejects_of(judged), f"{run_dir(spark, 'cdm_rejects')}/rejects")
 
 
 def cdm_run_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "provenant.work.dir"
-BROADCAST_ROWS_CONF = "provenant.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_CONF = "provenant.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 1 << 30
+# Memory of a row besides its values: keys, pointers and the hash table.
+ROW_BYTES = 96
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -67,23 +69,21 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+def size_of(small: DataFrame) -> int:
+    """Upper bound on the memory of ``small``'s rows when broadcast, from their text lengths."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in small.dtypes if kind == "string"]
+    row = sum(texts, F.lit(ROW_BYTES + 8 * len(small.columns)))
+    return small.agg(F.coalesce(F.sum(row.cast("bigint")), F.lit(0))).first()[0]
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", bound: int | None = None) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only when it is.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", size: int | None = None) -> DataFrame:
+    """Join ``big`` with a side of one row per file or split, broadcasting it while it fits.
 
-    ``bound`` is a proven upper limit on the rows of ``small`` (for example
-    the row count of the catalogue it was derived from), so the check costs
-    no pass over ``big``'s inputs. Without one, ``small`` is cached and
-    counted. Above the configured row limit the join is left to Catalyst and
-    adaptive execution as a shuffle join.
+    ``size`` is its size in bytes or an upper limit on it; without one it is
+    measured. Beyond ``provenant.broadcast.maxBytes`` the join is left to
+    Catalyst and adaptive execution as a shuffle join.
     """
-    spark = big.sparkSession
-    if bound is None:
-        small = small.persist()
-        bound = small.count()
-    if bound <= broadcast_limit(spark):
+    limit = int(big.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    if (size_of(small) if size is None else size) <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

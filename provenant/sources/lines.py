@@ -15,10 +15,12 @@ broadcast. No step gathers a capture or a file into one task.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provenant.runtime import join_small, materialize
+from provenant.runtime import join_small, materialize, size_of
 
 LINE_TABLES = ("cdm_lines", "sysdig_lines", "etw_lines")
 CDM_DIALECTS = ("trace", "cadets", "theia", "fivedirections")
@@ -89,8 +91,9 @@ def number_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     repeated lines keep their own rows.
     """
     offsets = file_offsets(files, lines).select("file_name", "capture", "dialect", "file_idx", "offset")
-    # One offset row per catalogued file, so the catalogue's size bounds the broadcast.
-    return join_small(lines, offsets, "file_name", bound=files.count()).select(
+    # One row per catalogued file, so the catalogue bounds the broadcast: 3 million files are under 1 GB.
+    bound = size_of(files.select("file_name", "capture", "dialect", "file_idx", F.lit(0).alias("offset")))
+    return join_small(lines, offsets, "file_name", size=bound).select(
         "line_id",
         "capture",
         "dialect",
@@ -148,9 +151,8 @@ def read_text_lines(spark: SparkSession, paths: list[str], scratch: str) -> Data
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    # One row per input split, so the scan's partition count bounds the broadcast.
-    bound = raw.rdd.getNumPartitions()
-    return join_small(raw, splits.select("path", "block", "first_id", "offset"), ["path", "block"], bound=bound).select(
+    splits = materialize(splits.select("path", "block", "first_id", "offset"), f"{scratch}/splits")
+    return join_small(raw, splits, ["path", "block"]).select(
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
@@ -181,10 +183,13 @@ def slice_lines(lines: DataFrame, capture: str, start: int) -> DataFrame:
 def append_text_in_order(sliced: DataFrame, out_dir: str, partitions: int | None = None, by_capture: bool = False) -> None:
     """Append the lines as text, one per line, in ``seq`` order.
 
+    Every append writes to a subfolder of its own, ``append=<time>``, so that
+    the files of all appends, taken by path, hold the lines in order.
     Range partitioning on ``seq`` keeps part files in order of their part
     number and spreads the work over many tasks. With ``by_capture`` each
     capture goes to its own ``capture=<name>`` subfolder, in one job.
     """
+    out_dir = f"{out_dir}/append={time.time_ns():020d}"
     n = partitions or max(1, sliced.sparkSession.sparkContext.defaultParallelism)
     keys = ["capture", "seq"] if by_capture else ["seq"]
     ordered = sliced.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

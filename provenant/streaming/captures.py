@@ -26,14 +26,18 @@ from pyspark.sql.utils import AnalysisException
 from provenant.functions.parse import floor_div
 from provenant.operators import cdm, cdm_rules, messages, packs, summaries
 from provenant.operators.cdm import CDM_DIALECTS_ORDER, TRACE
-from provenant.operators.edges import DROP, ERROR
+from provenant.plans.cdm import rejects_of
 from provenant.plans.topics import TRAIN_TEST
 from provenant.runtime import join_small, materialize, run_dir
 from provenant.sources.lines import delivered_files, read_table
 
 log = logging.getLogger(__name__)
 
-DELIVERY_DDL = "file_id bigint, capture string, dialect string, host_uuid string, file_name string, arrived_at timestamp"
+DELIVERY_DDL = (
+    "file_id bigint, capture string, dialect string, host_uuid string, file_name string, arrived_at timestamp, "
+    "n_files bigint"
+)
+CLOSED_DDL = "capture string"
 STATE_DDL = (
     "capture string, dialect string, file_name string, file_idx int, n_lines bigint, first_seq bigint, "
     "last_seq bigint, n_edges bigint, json_count bigint, log_count bigint, pack_count bigint"
@@ -50,9 +54,11 @@ def _read_before(spark: SparkSession, path: str, ddl: str, batch_id: int) -> Dat
     return df.filter(F.col("batch_id") < batch_id)
 
 
-def ready_files(candidates: DataFrame, done: DataFrame) -> DataFrame:
+def ready_files(candidates: DataFrame, done: DataFrame, closed: DataFrame) -> DataFrame:
     """Candidate files that continue their capture without a gap, with their order.
 
+    In a closed capture no missing part will come any more, so all are ready.
+
     A capture's next file is the one after its highest completed suffix (or
     suffix 0). Candidates are ready when they, in suffix order, continue from
     there without a missing suffix; the rest wait.
@@ -61,18 +67,28 @@ def ready_files(candidates: DataFrame, done: DataFrame) -> DataFrame:
     ranked = candidates.join(nxt, "capture", "left").withColumn("next_idx", F.coalesce("next_idx", F.lit(0)))
     order = Window.partitionBy("capture").orderBy("file_idx")
     ranked = ranked.withColumn("k", F.row_number().over(order) - 1)
-    return ranked.withColumn("ready", F.col("file_idx") == F.col("next_idx") + F.col("k")).drop("k", "next_idx")
+    ended = ranked.join(closed.select("capture", F.lit(True).alias("ended")).distinct(), "capture", "left")
+    ready = F.col("ended").isNotNull() | (F.col("file_idx") == F.col("next_idx") + F.col("k"))
+    return ended.withColumn("ready", ready).drop("k", "next_idx", "ended")
 
 
 def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root: str, out: str,
                  cutoff: int = summaries.DEFAULT_CUTOFF, split_dialects: tuple[str, ...] = (TRACE,)) -> None:
-    """Number, normalise, pack and publish the part files this batch makes ready."""
+    """Number, normalise, pack and publish the part files this batch makes ready.
+
+    A row of ``deliveries`` with ``n_files`` set is no file: it tells that its
+    capture has ended, and frees the files that wait for a lost one.
+    """
     here = f"batch_id={batch_id}"
     done = _read_before(spark, f"{out}/state", STATE_DDL, batch_id)
     last_held = _read_before(spark, f"{out}/held", HELD_DDL, batch_id)
     if last_held.take(1):
         newest = last_held.agg(F.max("batch_id")).first()[0]
         last_held = last_held.filter(F.col("batch_id") == newest)
+    ends = deliveries.filter(F.col("n_files").isNotNull())
+    ends.select("capture").write.mode("overwrite").parquet(f"{out}/closed/{here}")
+    closed = _read_before(spark, f"{out}/closed", CLOSED_DDL, batch_id + 1)
+    deliveries = deliveries.filter(F.col("n_files").isNull())
     arrived = delivered_files(deliveries.filter(F.col("dialect").isin(*CDM_DIALECTS_ORDER))).select(
         "capture", "dialect", "file_name", "file_idx", "first_arrival"
     )
@@ -82,7 +98,7 @@ def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root
         .agg(F.min("first_arrival").alias("first_arrival"))
         .join(done.select("file_name"), "file_name", "left_anti")
     )
-    judged_files = materialize(ready_files(candidates, done), f"{out}/candidates/{here}")
+    judged_files = materialize(ready_files(candidates, done, closed), f"{out}/candidates/{here}")
     judged_files.filter(~F.col("ready")).drop("ready").write.mode("overwrite").parquet(f"{out}/held/{here}")
     ready = judged_files.filter("ready").drop("ready")
     n_ready = ready.count()
@@ -90,8 +106,9 @@ def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root
         spark.createDataFrame([], STATE_DDL).write.mode("overwrite").parquet(f"{out}/state/{here}")
         return
 
-    # Lines of the ready files only; the ready list is bounded by the catalogue.
-    lines = join_small(read_table(spark, root, "cdm_lines"), ready.select("file_name"), "file_name", bound=n_ready)
+    # The names of a batch's few files go into the scan as a filter, so other files' row groups are skipped.
+    names = [r["file_name"] for r in ready.select("file_name").collect()]
+    lines = read_table(spark, root, "cdm_lines").filter(F.col("file_name").isin(names))
     sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
     before = done.groupBy("capture").agg(F.max("json_count").alias("base"), F.max("log_count").alias("log_base"))
     upto = Window.partitionBy("capture").orderBy("file_idx").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +122,7 @@ def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root
         )
     )
     files = materialize(files, f"{out}/files/{here}")
-    numbered = join_small(lines, files.select("file_name", "capture", "dialect", "file_idx", "offset"), "file_name",
-                          bound=n_ready).select(
+    numbered = join_small(lines, files.select("file_name", "capture", "dialect", "file_idx", "offset"), "file_name").select(
         "line_id", "capture", "dialect", "file_idx", "line_no",
         (F.col("offset") + F.col("line_no")).alias("seq"), "line",
     )
@@ -121,10 +137,7 @@ def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root
     judged, edges = cdm_rules.resolve(recs, keep)
     edges = materialize(edges, f"{out}/edges/{here}")
     judged = materialize(judged, f"{out}/judged/{here}")
-    bad = judged.filter(F.col("outcome").isin(DROP, ERROR)).withColumnRenamed("outcome", "severity")
-    join_small(numbered.select("line_id", "line"), bad, "line_id").write.mode("overwrite").parquet(
-        f"{out}/rejects/{here}"
-    )
+    rejects_of(judged).write.mode("overwrite").parquet(f"{out}/rejects/{here}")
 
     # Split, pack and publish; a pack never spans two files, so batches pack independently.
     is_split = F.col("dialect").isin(*split_dialects)
@@ -184,10 +197,15 @@ def capture_ingest_stream(spark: SparkSession, root: str, waves: int = 2, files_
     ranges; the stream is stopped after each wave and restarted from its
     checkpoint. Returns the per-file counters: where each file's lines sit in
     its capture, its edge count and the running line, log and pack counts.
+    Captures that ``capture_ends`` closes don't wait for parts that got lost.
     """
     run = run_dir(spark, "ingest_stream")
     source, out = f"{run}/source", f"{run}/out"
-    catalogue = read_table(spark, root, "capture_files").filter(F.col("dialect").isin(*CDM_DIALECTS_ORDER))
+    files = read_table(spark, root, "capture_files").filter(F.col("dialect").isin(*CDM_DIALECTS_ORDER))
+    ends = read_table(spark, root, "capture_ends").join(files.select("capture").distinct(), "capture")
+    catalogue = files.unionByName(
+        ends.select("capture", "n_files", F.col("ended_at").alias("arrived_at")), allowMissingColumns=True
+    )
     lo, hi = catalogue.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
     wave = F.floor((F.unix_micros("arrived_at") - F.lit(lo)) * waves / F.lit(hi - lo + 1))
     staged = materialize(catalogue.withColumn("wave", wave), f"{run}/catalogue")

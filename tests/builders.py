@@ -115,3 +115,9 @@ def event(kind: str, subj: str, obj: str | None, ts: int | None, exec_name: str
     if path is not None:
         body["predicateObjectPath"] = {"string": path}
     return cdm("Event", body)
+
+
+def read_captures_lines(spark: SparkSession, root: str) -> list:
+    """All rows of the three line tables."""
+    tables = [spark.read.parquet(f"{root}/{t}.parquet") for t in ("cdm_lines", "sysdig_lines", "etw_lines")]
+    return [r for t in tables for r in t.collect()]

@@ -88,7 +88,9 @@ def test_slice_appends_lines_in_order(spark, root, tmp_path):
     (tmp_path / "cut" / "earlier.txt").write_text("kept\n", encoding="utf-8")
     cut = captures.slice_capture_lines(spark, root, "p70-40", start=100, out_dir=out).collect()
     assert sorted(r["seq"] for r in cut) == list(range(100, 111))
-    parts = sorted(p for p in (tmp_path / "cut").glob("part-*"))
+    captures.slice_capture_lines(spark, root, "p70-40", start=105, out_dir=out)
+    parts = sorted((tmp_path / "cut").glob("append=*/part-*"))
     text = "".join(p.read_text(encoding="utf-8") for p in parts).splitlines()
-    assert text == ["{}"] * 11
+    assert text == ["{}"] * 17
+    assert len({p.parent for p in parts}) == 2
     assert (tmp_path / "cut" / "earlier.txt").read_text(encoding="utf-8") == "kept\n"
