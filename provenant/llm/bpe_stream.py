@@ -18,6 +18,7 @@ import codecs
 import heapq
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,11 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.llm.texts import map_texts, table
-from provenant.llm.vocabularies import PIECE, load, memo, shipped, tokenizer_path
+from provenant.llm.vocabularies import PIECE, little_endian, load, memo, shipped, tokenizer_path
 
 #: Symbols read before stable tokens are emitted, besides the lookahead.
 BLOCK = 512
 
+#: Symbols up to which a plain search for the next merge beats a queue.
+SHORT = 32
+
 #: Ids decoded at once.
 DECODE_IDS = 1 << 16
 
@@ -43,6 +47,8 @@ class Transducer:
         self.end = model.get("end_of_word_suffix") or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.rank = {pair: rank for pair, (rank, _) in self.merges.items()}
+        self.merged = [merged for _, merged in self.merges.values()]
         self.lookahead = self._lookahead()
 
     def _lookahead(self) -> int:
@@ -65,6 +71,22 @@ class Transducer:
 
     def merge(self, word: list[int]) -> list[int]:
         """Apply the merges to symbols, lowest rank first and from the left."""
+        return self.merge_short(word) if len(word) <= SHORT else self.merge_long(word)
+
+    def merge_short(self, word: list[int]) -> list[int]:
+        rank, none = self.rank.get, len(self.merged)
+        ranks = [rank(pair, none) for pair in zip(word, word[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            word[i : i + 2] = [self.merged[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((word[i - 1], word[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((word[i], word[i + 1]), none)
+        return word
+
+    def merge_long(self, word: list[int]) -> list[int]:
         merges, n = self.merges, len(word)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         queue = [(m[0], i, pair) for i, pair in enumerate(zip(word, word[1:])) if (m := merges.get(pair))]
@@ -114,19 +136,21 @@ class Encoder:
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.marks = re.compile("(" + ("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)") + ")")
         self.drops_space = not self.cut(self.normal(" \n "))
-        self.words = memo("words", tokenizer, lambda: lambda words: [np.array(list(self.transducer.encode([w])), "<u4").tobytes() for w in words])
         self.pieces = memo("pieces", tokenizer, lambda: self.encode_pieces)
         self.split = bytes.split if self.drops_space else lambda text: PIECE.findall(text.decode())
 
     def encode_pieces(self, pieces: list) -> list[bytes]:
-        cut = []
+        encode, encoded = self.transducer.encode, []
         for piece in pieces:
-            parts = self.marks.split(piece.decode() if isinstance(piece, bytes) else piece)
-            # Odd parts are special tokens; their strings in a text count as such.
-            cut.append([np.uint32(self.special[p]).tobytes() if i % 2 else [w for w, _ in self.cut(self.normal(p))] for i, p in enumerate(parts) if p])
-        self.words.learn(w for piece in cut for part in piece if isinstance(part, list) for w in part)
-        found = self.words.__getitem__
-        return [b"".join(b"".join(map(found, p)) if isinstance(p, list) else p for p in piece) for piece in cut]
+            ids = array("I")
+            for i, part in enumerate(self.marks.split(piece.decode() if isinstance(piece, bytes) else piece)):
+                if i % 2:  # between the marks lie special tokens; their strings in a text count as such
+                    ids.append(self.special[part])
+                elif part:
+                    for word, _ in self.cut(self.normal(part)):
+                        ids.extend(encode([word]))
+            encoded.append(little_endian(ids))
+        return encoded
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         pieces = [self.split(t) for t in texts]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provenant.llm.texts import table
+from provenant.llm.texts import map_batches, table
 
 #: Neighbours returned.
 NEIGHBOURS = 5
@@ -127,7 +127,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
         if parts:
             yield best(parts)
 
-    found = met.mapInArrow(search, "query_id long, vec_id long, score double")
+    found = map_batches(met, search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 

@@ -8,7 +8,9 @@ word is ``[^\\x20\\x09-\\x0D]+`` and needs no decoding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow``, with this package's folder on the Python workers' path."""
+    environment, folder = rows.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    path = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in path:
+        environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, path)])
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about SLICE_BYTES of ``column``."""
     if not batch.num_rows:
@@ -66,4 +77,4 @@ def map_texts(
                 made = [c if isinstance(c, pa.Array) else pa.array(c) for c in function(texts)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

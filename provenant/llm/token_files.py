@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provenant.llm.texts import slices, table
+from provenant.llm.texts import map_batches, slices, table
 from provenant.llm.vocabularies import TextEncoder, shipped, tokenizer_path
 from provenant.runtime import materialize, run_dir
 
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         ))
 
     totals = materialize(
-        ordered.mapInArrow(write, "part long, name string, n_docs long, n_null long, n_tokens long"), f"{folder}/totals"
+        map_batches(ordered, write, "part long, name string, n_docs long, n_null long, n_tokens long"), f"{folder}/totals"
     )
     # One row per partition, so one task for the running sum is enough at any size.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,7 +125,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     # One file per task.
-    return index.repartition(max(1, index.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(index.repartition(max(1, index.count())), read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def tokenized_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterable
 
-import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 #: Entries a memo holds before it starts anew, and the longest piece it keeps.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 1_000_000
 MEMO_PIECE = 64
 
 
@@ -44,6 +45,13 @@ def load(text: str) -> Tokenizer:
     return Tokenizer.from_str(text)
 
 
+def little_endian(ids: array) -> bytes:
+    """Ids as unsigned 32-bit integers, lowest byte first on any machine."""
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
+
+
 class Memo(dict):
     """What ``work`` makes of each piece, kept for up to MEMO_ENTRIES pieces.
 
@@ -86,7 +94,7 @@ class TextEncoder:
 
             def ids(pieces: list) -> list[bytes]:
                 texts = [p.decode() for p in pieces] if drops_space else pieces
-                return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+                return [little_endian(array("I", e.ids)) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
 
             ids.drops_space = drops_space
             return ids

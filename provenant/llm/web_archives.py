@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provenant.llm.texts import table
+from provenant.llm.texts import map_batches, table
 from provenant.runtime import materialize, run_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -89,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 n += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array([name] if n else [], pa.string()), pa.array([n] if n else [], pa.int64())], names=["name", "n"])
 
-    return materialize(resolved.mapInArrow(write, "name string, n long"), f"{folder}/index")
+    return materialize(map_batches(resolved, write, "name string, n long"), f"{folder}/index")
 
 
 def records_of(stream) -> Iterator[tuple]:
@@ -134,7 +134,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield batch(rows)
 
     # One file per task.
-    return index.select("name").repartition(max(1, index.count())).mapInArrow(read, RECORDS)
+    return map_batches(index.select("name").repartition(max(1, index.count())), read, RECORDS)
 
 
 def resolve_revisits(headers: DataFrame) -> DataFrame:
