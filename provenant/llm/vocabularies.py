@@ -24,7 +24,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 #: Entries a memo holds before it starts anew, and the longest piece it keeps.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 600_000
 MEMO_PIECE = 64
 
 
