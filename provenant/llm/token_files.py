@@ -3,7 +3,8 @@
 The documents are put in doc_id order over the whole corpus, encoded, and
 written as one set of files per partition:
 
-* ``NAME.ids``      token ids, unsigned 32-bit little-endian, one after another
+* ``NAME.ids``      token ids, unsigned little-endian, one after another; 16 bits
+  wide if the vocabulary allows it, else 32
 * ``NAME.offsets``  where each document starts in this file, unsigned 64-bit,
   and a last entry for the end
 * ``NAME.docs``     doc_ids, signed 64-bit; documents without one come first
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from provenant.llm.texts import map_batches, slices, table
-from provenant.llm.vocabularies import TextEncoder, shipped, tokenizer_path
+from provenant.llm.vocabularies import TextEncoder, load, shipped, tokenizer_path
 from provenant.runtime import materialize, run_dir
 
 #: The id appended to each document by default.
@@ -48,6 +49,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
     spark = docs.sparkSession
     text = shipped(spark, tokenizer)
+    width = 2 if max(load(text.value).get_vocab_size() - 1, end_id) < 1 << 16 else 4
     # The hash only spreads documents without a doc_id, or with the same one.
     ordered = (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -58,7 +60,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
-        encode, end = TextEncoder(text.value), np.array([end_id], "<u4").tobytes()
+        encode, end = TextEncoder(text.value, width), end_id.to_bytes(width, "little")
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         n_docs = n_null = position = 0
@@ -70,20 +72,20 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             for batch in batches:
                 for piece in slices(batch, "text"):
                     encoded = encode([t or b"" for t in piece.column("text").to_pylist()])
-                    ends = position + np.cumsum([len(e) // 4 + 1 for e in encoded], dtype=np.int64)
+                    ends = position + np.cumsum([len(e) // width + 1 for e in encoded], dtype=np.int64)
                     offsets.write(np.concatenate([[position], ends[:-1]]).astype("<u8").tobytes())
                     ids.write(end.join(encoded) + end)
                     doc_ids = piece.column("doc_id")
                     keys.write(doc_ids.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
                     n_docs, n_null, position = n_docs + len(encoded), n_null + doc_ids.null_count, int(ends[-1])
             offsets.write(np.array([position], "<u8").tobytes())
-        row = {"part": part, "name": name, "n_docs": n_docs, "n_null": n_null, "n_tokens": position}
+        row = {"part": part, "name": name, "n_docs": n_docs, "n_null": n_null, "n_tokens": position, "width": width}
         yield pa.RecordBatch.from_pylist([row] if n_docs else [], pa.schema(
-            [("part", pa.int64()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_null", pa.int64()), ("n_tokens", pa.int64())]
+            [("part", pa.int64()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_null", pa.int64()), ("n_tokens", pa.int64()), ("width", pa.int64())]
         ))
 
     totals = materialize(
-        map_batches(ordered, write, "part long, name string, n_docs long, n_null long, n_tokens long"), f"{folder}/totals"
+        map_batches(ordered, write, "part long, name string, n_docs long, n_null long, n_tokens long, width long"), f"{folder}/totals"
     )
     # One row per partition, so one task for the running sum is enough at any size.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +96,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of ``write_token_files``: doc_id, start, n_tokens, ids.
 
     ``start`` counts the ids of all documents before this one in the corpus;
-    ``ids`` is the document's part of the file, as bytes.
+    ``ids`` has the document's ids as unsigned 32-bit little-endian integers.
     """
     index = spark.read.parquet(f"{folder}/index")
 
@@ -110,7 +112,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             group = at[:-1] // READ_IDS
             cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(doc_ids)]
             for a, b in zip(cuts, cuts[1:]):
-                ids.seek(int(at[a]) * 4)
+                ids.seek(int(at[a]) * row["width"])
+                wide = np.frombuffer(ids.read_buffer(int(at[b] - at[a]) * row["width"]), f"<u{row['width']}").astype("<u4")
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(doc_ids[a:b], mask=np.arange(a, b) < row["n_null"]),
@@ -118,7 +121,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         pa.array(np.diff(at[a : b + 1])),
                         pa.Array.from_buffers(
                             pa.binary(), b - a,
-                            [None, pa.py_buffer(((at[a : b + 1] - at[a]) * 4).astype(np.int32)), ids.read_buffer(int(at[b] - at[a]) * 4)],
+                            [None, pa.py_buffer(((at[a : b + 1] - at[a]) * 4).astype(np.int32)), pa.py_buffer(wide)],
                         ),
                     ],
                     names=["doc_id", "start", "n_tokens", "ids"],

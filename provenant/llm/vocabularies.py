@@ -23,8 +23,8 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of white space with what follows it, or one that ends the text.
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
-#: Entries a memo holds before it starts anew, and the longest piece it keeps.
-MEMO_ENTRIES = 600_000
+#: Entries of a memo's generation, and the longest piece it keeps.
+MEMO_ENTRIES = 400_000
 MEMO_PIECE = 64
 
 
@@ -46,14 +46,17 @@ def load(text: str) -> Tokenizer:
 
 
 def little_endian(ids: array) -> bytes:
-    """Ids as unsigned 32-bit integers, lowest byte first on any machine."""
+    """The bytes of unsigned integers, lowest first on any machine."""
     if sys.byteorder == "big":
         ids.byteswap()
     return ids.tobytes()
 
 
 class Memo(dict):
-    """What ``work`` makes of each piece, kept for up to MEMO_ENTRIES pieces.
+    """What ``work`` makes of each piece, kept for the pieces seen last.
+
+    After MEMO_ENTRIES pieces a new generation begins; it takes over from the one
+    before what is seen again, and the rest is forgotten with the next change.
 
     ``learn`` must see the pieces of a slice before they are looked up. Longer
     pieces than MEMO_PIECE are forgotten with the next slice.
@@ -61,14 +64,18 @@ class Memo(dict):
 
     def __init__(self, work):
         super().__init__()
-        self.work, self.long = work, []
+        self.work, self.long, self.before = work, [], {}
 
     def learn(self, pieces: Iterable) -> None:
         for piece in self.long:
             self.pop(piece, None)
         if len(self) > MEMO_ENTRIES:
+            self.before = dict(self)
             self.clear()
-        new = list(set(pieces).difference(self))
+        unknown = set(pieces).difference(self)
+        known = unknown.intersection(self.before)
+        self.update(zip(known, map(self.before.__getitem__, known)))
+        new = list(unknown.difference(known))
         self.long = [p for p in new if len(p) > MEMO_PIECE]
         self.update(zip(new, self.work(new)))
 
@@ -85,21 +92,23 @@ def memo(purpose: str, tokenizer: str, make) -> Memo:
 
 
 class TextEncoder:
-    """Whole texts to ids as little-endian unsigned 32-bit integers."""
+    """Whole texts to ids as little-endian unsigned integers of ``width`` bytes."""
+
+    def __init__(self, tokenizer: str, width: int = 4):
+        kind = {2: "H", 4: "I"}[width]
 
-    def __init__(self, tokenizer: str):
         def make():
             library = load(tokenizer)
             drops_space = not library.encode(" \n ", add_special_tokens=False).ids
 
             def ids(pieces: list) -> list[bytes]:
                 texts = [p.decode() for p in pieces] if drops_space else pieces
-                return [little_endian(array("I", e.ids)) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+                return [little_endian(array(kind, e.ids)) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
 
             ids.drops_space = drops_space
             return ids
 
-        self.memo = memo("ids", tokenizer, make)
+        self.memo = memo(f"ids {width}", tokenizer, make)
         self.split = bytes.split if self.memo.work.drops_space else lambda text: PIECE.findall(text.decode())
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
