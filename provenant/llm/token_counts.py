@@ -1,15 +1,14 @@
 """Token counts of whole texts without encoding them.
 
-Most pre-tokens of a byte-level BPE vocabulary are vocabulary entries that the
-merges build as one token. Which ones do is proved once, by encoding every
-vocabulary string alone; a pre-token among them counts as one. Only the others
-are merged. Counts are kept per piece of text (white space and the word behind
-it), as pieces repeat.
+Most words are vocabulary entries that the merges build as one token. Which
+entries do is proved once, by encoding the text of each alone; a pre-token among
+them counts as one, and only the others are merged. Counts are kept per piece of
+text (white space and the word behind it), as pieces repeat.
 """
 
 from __future__ import annotations
 
-import re
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +20,30 @@ from provenant.llm.vocabularies import PIECE, load, memo, shipped, tokenizer_pat
 #: Texts with more tokens than this are over the limit.
 CONTEXT_TOKENS = 1024
 
+#: Pieces merged at once; the library's results for more of them outgrow the cache.
+BATCH = 4096
+
 
 def whole_tokens(tokenizer: str) -> frozenset[str]:
-    """The vocabulary strings that encode, alone, as the one token they name."""
-    model = load(tokenizer).model
-    vocabulary = load(tokenizer).get_vocab(with_added_tokens=False)
-    return frozenset(s for s, i in vocabulary.items() if [t.id for t in model.tokenize(s)] == [i])
+    """The texts of vocabulary entries that encode, alone, as the one token they name."""
+    library = load(tokenizer)
+    ids = sorted(library.get_vocab(with_added_tokens=False).values())
+    texts = library.decode_batch([[i] for i in ids], skip_special_tokens=False)
+    encoded = library.encode_batch_fast(texts, add_special_tokens=False)
+    return frozenset(text for i, text, e in zip(ids, texts, encoded) if e.ids == [i])
 
 
 def piece_counter(tokenizer: str, whole: frozenset[str]):
-    """A function that counts the tokens of each of a list of pieces."""
+    """A function that counts the tokens of each of a list of distinct pieces."""
     library = load(tokenizer)
-    cut, merge = library.pre_tokenizer.pre_tokenize_str, library.model.tokenize
-    special = [t.content for t in library.get_added_tokens_decoder().values() if t.special]
-    marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-
-    def count(text: str) -> int:
-        return sum(1 if p in whole else len(merge(p)) for p, _ in cut(text)) if text else 0
 
     def counts(pieces: list[str]) -> list[int]:
-        # A special token's string counts as that token, and text on either side is cut apart.
-        return [sum(map(count, marks.split(p))) + len(marks.findall(p)) for p in pieces]
+        found = dict.fromkeys(pieces, 1)
+        rest = [p for p in pieces if p not in whole]
+        for a in range(0, len(rest), BATCH):
+            part = rest[a : a + BATCH]
+            found.update(zip(part, map(len, library.encode_batch_fast(part, add_special_tokens=False))))
+        return list(found.values())
 
     return counts
 
@@ -61,7 +63,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
         def of(texts: list[bytes]) -> list:
             pieces = [PIECE.findall(t.decode()) for t in texts]
-            counts.learn(p for x in pieces for p in x)
+            counts.learn(chain.from_iterable(pieces))
             return [np.array(list(map(len, texts)), np.int64), np.array([sum(map(counts.__getitem__, x)) for x in pieces], np.int64)]
 
         return of

@@ -13,6 +13,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -72,10 +73,14 @@ class Memo(dict):
         if len(self) > MEMO_ENTRIES:
             self.before = dict(self)
             self.clear()
-        unknown = set(pieces).difference(self)
-        known = unknown.intersection(self.before)
-        self.update(zip(known, map(self.before.__getitem__, known)))
-        new = list(unknown.difference(known))
+        # Looked up one by one: set operations with a mapping run through all of it.
+        new = []
+        for piece in set(pieces):
+            if piece not in self:
+                if piece in self.before:
+                    self[piece] = self.before[piece]
+                else:
+                    new.append(piece)
         self.long = [p for p in new if len(p) > MEMO_PIECE]
         self.update(zip(new, self.work(new)))
 
@@ -113,5 +118,5 @@ class TextEncoder:
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         pieces = [self.split(t) for t in texts]
-        self.memo.learn(p for x in pieces for p in x)
+        self.memo.learn(chain.from_iterable(pieces))
         return [b"".join(map(self.memo.__getitem__, x)) for x in pieces]
