@@ -98,8 +98,11 @@ def missing(name: str) -> Column:
     return F.col(name).isNull()
 
 
-def normalize(lines: DataFrame) -> DataFrame:
-    """Decode and judge every Windows line: one row per line with its outcome."""
+def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
+    """Decode and judge every Windows line: one row per line with its outcome.
+
+    ``host`` is the address of the machine that wrote the log.
+    """
     r = classify(decode_records(lines))
     name = F.col("event_name")
     is_start = name == START
@@ -153,7 +156,7 @@ def normalize(lines: DataFrame) -> DataFrame:
         F.col("fault.reason").alias("reason"),
         F.col("event_name").alias("event_type"),
         F.lit(0).alias("sub"),
-        constant_host_lsb(HOST_ADDRESS).alias("host_id"),
+        constant_host_lsb(host).alias("host_id"),
         "content",
         F.col("seq").alias("ts"),
         F.lit(None).cast("bigint").alias("src_ts"),

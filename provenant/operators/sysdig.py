@@ -128,11 +128,12 @@ def _address(n: Column) -> Column:
     )
 
 
-def normalize(lines: DataFrame) -> DataFrame:
+def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
     """Decode and judge every sysdig line: one row per line with its outcome.
 
     ``outcome`` is edge, drop, error or unmapped; edge rows carry the uniform
-    edge columns, drop and error rows a ``reason``.
+    edge columns, drop and error rows a ``reason``. ``host`` is the address of
+    the machine that wrote the log.
     """
     r = classify(decode_records(lines))
     content = F.col("content")
@@ -177,7 +178,7 @@ def normalize(lines: DataFrame) -> DataFrame:
         F.col("fault.reason").alias("reason"),
         F.col("evt_type").alias("event_type"),
         F.lit(0).alias("sub"),
-        constant_host_lsb(HOST_ADDRESS).alias("host_id"),
+        constant_host_lsb(host).alias("host_id"),
         "content",
         F.col("evt_time").alias("ts"),
         F.col("evt_time").alias("src_ts"),

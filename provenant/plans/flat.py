@@ -50,11 +50,15 @@ def judge(lines: DataFrame, dialects: tuple[str, ...] = FLAT) -> DataFrame:
     return out
 
 
-def judged_lines(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT) -> DataFrame:
-    """Every line of the given flat dialects with its outcome and edge columns."""
+def judged_lines(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, host: str | None = None) -> DataFrame:
+    """Every line of the given flat dialects with its outcome and edge columns.
+
+    ``host`` is the address of the logged machine, where it isn't the dialect's default.
+    """
+    given = {"host": host} if host else {}
     out = None
     for d in dialects:
-        j = _NORMALIZERS[d](dialect_lines(spark, root, (d,)))
+        j = _NORMALIZERS[d](dialect_lines(spark, root, (d,)), **given)
         out = j if out is None else out.unionByName(j)
     return out
 

@@ -159,6 +159,29 @@ def read_text_lines(spark: SparkSession, paths: list[str], scratch: str) -> Data
     )
 
 
+def import_text_logs(spark: SparkSession, paths: list[str], dialect: str, root: str) -> None:
+    """Write raw log files of one dialect as the tables that the jobs read, under ``root``.
+
+    ``paths`` are files or folders of ``NAME.json``, ``NAME.json.1``...; each
+    NAME is a capture. Files with other names are left out, and so are empty
+    ones, which have no lines to number. Names must not repeat across folders.
+    """
+    is_part = F.col("file_name").rlike(r"\.json(\.[0-9]+)?$")
+    lines = read_text_lines(spark, paths, f"{root}/scan").filter(is_part)
+    # Ids are given once, by the write, and read from there afterwards.
+    numbered = lines.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line_no", "line")
+    stored = materialize(numbered, f"{root}/{DIALECT_TABLE[dialect]}.parquet")
+    files = stored.select("file_name").distinct().select(
+        F.monotonically_increasing_id().alias("file_id"),
+        F.regexp_replace("file_name", r"\.json(\.[0-9]+)?$", "").alias("capture"),
+        F.lit(dialect).alias("dialect"),
+        F.lit(None).cast("string").alias("host_uuid"),
+        "file_name",
+        F.current_timestamp().alias("arrived_at"),
+    )
+    materialize(files, f"{root}/capture_files.parquet")
+
+
 def file_ranges(spark: SparkSession, root: str, dialects: tuple[str, ...]) -> DataFrame:
     """``(capture, dialect, file_idx, a, b)``: the first and last ``seq`` of each catalogued file.
 
