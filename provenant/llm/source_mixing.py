@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provenant.llm.texts import table
+from provenant.llm.texts import SPACE, table
 from provenant.runtime import materialize, run_dir
 
 #: Weights of the sources in order of their names, repeating.
@@ -50,6 +50,12 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levelled.withColumn("target", target).select("source", "source_size", "target")
 
 
+def word_count(text: Column) -> Column:
+    """Runs of characters other than white space, each shortened to one character and counted without being kept."""
+    begun = F.ltrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.length(F.regexp_replace(begun, rf"[^{SPACE}]+[{SPACE}]*", "w"))
+
+
 def running_start(rows: DataFrame, by: list[str], bucket: str, order: list, size: str) -> DataFrame:
     """``start``: the sum of ``size`` over the rows before, by ``by``, in order of bucket and ``order``.
 
@@ -92,7 +98,7 @@ def mix(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     target, start: where it lies among its source's words) and the pieces taken
     (source, start, slot, first_word, words). A text without words gives none.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    words = F.coalesce(word_count(F.col("text")), F.lit(0)).cast("long")
     sized = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), words.alias("size")), f"{folder}/sizes")
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), f"{folder}/targets")
     count, total = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
