@@ -19,7 +19,10 @@ import heapq
 import json
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.llm.texts import map_texts, table
-from provenant.llm.vocabularies import PIECE, little_endian, load, memo, shipped, tokenizer_path
+from provenant.llm.vocabularies import PIECE, WHITE, little_endian, load, memo, shipped, tokenizer_path
 
 #: Symbols read before stable tokens are emitted, besides the lookahead.
 BLOCK = 512
 
-#: Symbols up to which a plain search for the next merge beats a queue.
+#: Symbols up to which words are merged side by side; longer ones are streamed.
 SHORT = 32
 
+#: Pieces or words taken side by side.
+TOGETHER = 8192
+
 #: Ids decoded at once.
 DECODE_IDS = 1 << 16
 
@@ -47,9 +53,15 @@ class Transducer:
         self.end = model.get("end_of_word_suffix") or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.rank = {pair: rank for pair, (rank, _) in self.merges.items()}
-        self.merged = [merged for _, merged in self.merges.values()]
         self.lookahead = self._lookahead()
+        # The same as arrays: merges in order of their pairs, and the ids of symbols by code point.
+        self.spread = max(self.ids.values(), default=0) + 1
+        pairs = np.array([a * self.spread + b for a, b in self.merges] + [np.iinfo(np.int64).max])
+        self.order = pairs.argsort()
+        self.pairs, self.merged = pairs[self.order], np.array([merged for _, merged in self.merges.values()], np.int64)
+        self.inner, self.final = np.zeros((2, 1 + max(map(ord, byte_alphabet()))), np.int64)
+        for symbol in byte_alphabet():
+            self.inner[ord(symbol)], self.final[ord(symbol)] = self.ids[symbol], self.ids[symbol + self.end]
 
     def _lookahead(self) -> int:
         """How many symbols before the end of the input can still change.
@@ -69,24 +81,52 @@ class Transducer:
             first.setdefault(merged, a)
         return max(reach.values(), default=0) + 1  # the last symbol changes when it turns out to end the word
 
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge; pairs that don't merge rank behind all others."""
+        pairs = left * self.spread + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.order[at], len(self.merges))
+
+    def encode_short(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of distinct words of up to SHORT symbols, all merged side by side.
+
+        Each round joins one pair in every word that still has one to join, so
+        words of equal length stay equally long. Shorter words enter when the
+        longer ones have shrunk to their length.
+        """
+        by_length, encoded = defaultdict(list), {}
+        for word in words:
+            by_length[len(word)].append(word)
+        none, longest = len(self.merged), max(by_length, default=0)
+        names = np.empty(0, object)
+        ids, ranks = np.empty((0, longest), np.int64), np.empty((0, longest - 1 if longest else 0), np.int64)
+        for length in range(longest, 0, -1):
+            if fresh := by_length[length]:
+                points = np.frombuffer("".join(fresh).encode("utf-32-le"), "<u4").reshape(-1, length)
+                begun = np.hstack([self.inner[points[:, :-1]], self.final[points[:, -1:]]])
+                ids, ranks = np.vstack([ids, begun]), np.vstack([ranks, self.ranks(begun[:, :-1], begun[:, 1:])])
+                names = np.concatenate([names, np.array(fresh, object)])
+            rows = np.arange(len(ids))
+            first = ranks.argmin(axis=1) if length > 1 else rows
+            best = ranks[rows, first] if length > 1 else np.full(len(ids), none)
+            done = best == none
+            stable, size = ids[done].astype("<u4").tobytes(), 4 * length
+            encoded.update((name, stable[i * size : (i + 1) * size]) for i, name in enumerate(names[done]))
+            if length == 1:
+                break
+            left = ~done
+            names, ids, ranks, first, best = names[left], ids[left], ranks[left], first[left], best[left]
+            rows, n = np.arange(len(ids)), len(ids)
+            ids[rows, first] = self.merged[best]
+            ids = ids[np.arange(length) != first[:, None] + 1].reshape(n, length - 1)
+            ranks = ranks[np.arange(length - 1) != first[:, None]].reshape(n, length - 2)
+            for side in (first - 1, first):  # the pairs that the new token is part of
+                at = np.flatnonzero((side >= 0) & (side < length - 2))
+                ranks[at, side[at]] = self.ranks(ids[at, side[at]], ids[at, side[at] + 1])
+        return encoded
+
     def merge(self, word: list[int]) -> list[int]:
         """Apply the merges to symbols, lowest rank first and from the left."""
-        return self.merge_short(word) if len(word) <= SHORT else self.merge_long(word)
-
-    def merge_short(self, word: list[int]) -> list[int]:
-        rank, none = self.rank.get, len(self.merged)
-        ranks = [rank(pair, none) for pair in zip(word, word[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            word[i : i + 2] = [self.merged[best]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((word[i - 1], word[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((word[i], word[i + 1]), none)
-        return word
-
-    def merge_long(self, word: list[int]) -> list[int]:
         merges, n = self.merges, len(word)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         queue = [(m[0], i, pair) for i, pair in enumerate(zip(word, word[1:])) if (m := merges.get(pair))]
@@ -135,22 +175,60 @@ class Encoder:
         self.cut = library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.marks = re.compile("(" + ("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)") + ")")
+        self.keeps_letters = len(self.cut(ascii_letters * 2)) == 1
         self.drops_space = not self.cut(self.normal(" \n "))
+        self.apart = re.compile(f"{self.marks.pattern}|[{WHITE}]")
         self.pieces = memo("pieces", tokenizer, lambda: self.encode_pieces)
         self.split = bytes.split if self.drops_space else lambda text: PIECE.findall(text.decode())
 
+    def words(self, piece: str) -> list[str | int]:
+        """The words of a piece; special tokens, whose strings in a text count as such, by their id."""
+        found: list[str | int] = []
+        for i, part in enumerate(self.marks.split(piece)):
+            if i % 2:
+                found.append(self.special[part])
+            elif part:
+                found += [word for word, _ in self.cut(self.normal(part))]
+        return found
+
+    def words_of_all(self, pieces: list[str]) -> Iterator[list[str | int]]:
+        """The words of each piece. Where white space only separates, one call cuts many pieces."""
+        if not self.drops_space or any(map(self.apart.search, pieces)):
+            yield from map(self.words, pieces)
+            return
+        normal = self.normal(" ".join(pieces)).split(" ")
+        mixed = " ".join(p for p in normal if not self.is_word(p))
+        cut = iter(self.cut(mixed))
+        none = "", (len(mixed), 0)
+        (word, (start, _)), end = next(cut, none), -1
+        for piece in normal:
+            if self.is_word(piece):
+                yield [piece]
+                continue
+            end, found = end + 1 + len(piece), []
+            while start < end:
+                found.append(word)
+                word, (start, _) = next(cut, none)
+            yield found
+
+    def is_word(self, piece: str) -> bool:
+        return self.keeps_letters and piece.isascii() and piece.isalpha()
+
     def encode_pieces(self, pieces: list) -> list[bytes]:
-        encode, encoded = self.transducer.encode, []
-        for piece in pieces:
-            ids = array("I")
-            for i, part in enumerate(self.marks.split(piece.decode() if isinstance(piece, bytes) else piece)):
-                if i % 2:  # between the marks lie special tokens; their strings in a text count as such
-                    ids.append(self.special[part])
-                elif part:
-                    for word, _ in self.cut(self.normal(part)):
-                        ids.extend(encode([word]))
-            encoded.append(little_endian(ids))
-        return encoded
+        texts = [p.decode() if isinstance(p, bytes) else p for p in pieces]
+        cut = [words for a in range(0, len(texts), TOGETHER) for words in self.words_of_all(texts[a : a + TOGETHER])]
+        ids: dict[str | int, bytes] = {}
+        short = []
+        for word in set(chain.from_iterable(cut)):
+            if isinstance(word, int):
+                ids[word] = little_endian(array("I", [word]))
+            elif len(word) > SHORT:
+                ids[word] = little_endian(array("I", self.transducer.encode([word])))
+            else:
+                short.append(word)
+        for a in range(0, len(short), TOGETHER):
+            ids |= self.transducer.encode_short(short[a : a + TOGETHER])
+        return [b"".join(map(ids.__getitem__, words)) for words in cut]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         pieces = [self.split(t) for t in texts]
