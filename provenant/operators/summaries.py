@@ -19,8 +19,8 @@ PROCESS_KINDS = (PROCESS_FORK, PROCESS_EXEC, PROCESS_LOAD)
 
 
 def split_by_time(edges: DataFrame, cutoff: int = DEFAULT_CUTOFF, on: str = "ts") -> DataFrame:
-    """Label each edge ``train`` (time before the cutoff) or ``test`` (at or after)."""
-    return edges.withColumn("split", F.when(F.col(on) < F.lit(cutoff), F.lit("train")).otherwise(F.lit("test")))
+    """Label each edge ``train`` (time before the cutoff, or none) or ``test`` (at or after)."""
+    return edges.withColumn("split", F.when(F.col(on) >= F.lit(cutoff), F.lit("test")).otherwise(F.lit("train")))
 
 
 def counts_by_split_and_kind(split_edges: DataFrame) -> DataFrame:

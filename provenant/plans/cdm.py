@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.functions.keys import name_uuid_keys, uuid_low64
-from provenant.operators import cdm, cdm_rules, packs
+from provenant.operators import cdm, cdm_rules, influence, packs, summaries
 from provenant.operators.asof import AFTER_OWN_LINE, asof_lookup, any_version
 from provenant.operators.cdm import CDM_DIALECTS_ORDER, FIVEDIRECTIONS, THEIA
 from provenant.operators.edges import (
@@ -41,6 +41,8 @@ CDM_EDGE = [
     "file_id", "file_path", "sip", "dip", "sport", "dport", "direction",
 ]
 
+WHOLE_EDGE = [*(c for c in CDM_EDGE if c not in ("file_idx", "src_ts")), "src_ts"]
+
 
 def plain_records(spark: SparkSession, root: str, dialects: tuple[str, ...] = CDM_DIALECTS_ORDER) -> DataFrame:
     """Decoded and classified CDM records, for jobs that read them in one pass."""
@@ -65,15 +67,24 @@ def _stage(run: str) -> cdm_rules.Stage:
     return keep
 
 
-def _resolve(spark: SparkSession, root: str, dialects: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+def _resolve(
+    spark: SparkSession, root: str, dialects: tuple[str, ...], whole_capture: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """``(judged, edges)`` of the given dialects, each written once to the work folder.
 
+    Sockets, files, parents and names are known within their part file. With
+    ``whole_capture`` they stay known in all later parts: the capture is then
+    read as one long part, so ``file_idx`` is 0 in both results.
+
     The lookups run in three stored steps (first lookups, name history and
     name lookups, edges), so no plan carries more than one as-of pipeline
     and a lost executor restarts from the last stored step.
     """
     run = run_dir(spark, "cdm_resolve")
-    judged, edges = cdm_rules.resolve(records(spark, root, dialects), _stage(run))
+    recs = records(spark, root, dialects)
+    if whole_capture:
+        recs = recs.withColumn("file_idx", F.lit(0))
+    judged, edges = cdm_rules.resolve(recs, _stage(run))
     return materialize(judged, f"{run}/judged"), materialize(edges, f"{run}/edges")
 
 
@@ -270,6 +281,34 @@ def cdm_edges(spark: SparkSession, root: str, dialects: tuple[str, ...] = CDM_DI
     return _resolve(spark, root, dialects)[1]
 
 
+def normalize_cdm_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The edges of every CDM capture; the rejects are written beside them."""
+    judged, edges = _resolve(spark, root, CDM_DIALECTS_ORDER)
+    materialize(rejects_of(judged), f"{run_dir(spark, 'normalize_cdm')}/rejects")
+    return edges.select(*WHOLE_EDGE)
+
+
+def cdm_train_test_sets(spark: SparkSession, root: str, cutoff: int = summaries.DEFAULT_CUTOFF) -> DataFrame:
+    """Edges of every CDM capture, written by ``split``: train before the cutoff, test from it on.
+
+    The time is the record's own. An edge without one is for training. Entities
+    declared in one part file are known in all later ones.
+    """
+    _judged, edges = _resolve(spark, root, CDM_DIALECTS_ORDER, whole_capture=True)
+    labelled = summaries.split_by_time(edges.select(*WHOLE_EDGE), cutoff, on="src_ts")
+    return materialize(labelled, f"{run_dir(spark, 'cdm_sets')}/edges", partition_by=["split"])
+
+
+def trace_back_execution(spark: SparkSession, root: str, alerts: DataFrame | None = None) -> DataFrame:
+    """What could have influenced an alerting program execution, per capture.
+
+    ``alerts`` has one ``(capture, seq)`` per execute to trace back from; by
+    default the last one of each capture.
+    """
+    edges = cdm_edges(spark, root)
+    return influence.trace_back(edges, run_dir(spark, "trace_back"), alerts)
+
+
 def cdm_fork_edges(spark: SparkSession, root: str) -> DataFrame:
     recs = records(spark, root, ("trace", "cadets"))
     forks = recs.filter((F.col("content") == PROCESS_FORK) & (F.col("stage") == cdm_rules.PENDING))
