@@ -52,6 +52,12 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     assert sorted(str(r.doc_id) for r in left) == ["1", "3", "None"]
 
 
+def test_rows_without_an_id_stay_beside_a_repeated_id(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "c d"), (None, "e f"), (None, "e f"), (None, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, rows[1:]))
+
+
 def test_an_estimate_never_loses_a_pair_that_sketches_hold_whole():
     sets = [np.arange(n, dtype=np.uint64) for n in (10, 12, 13, 30)]
     bottom = np.full((4, near_duplicates.SKETCH), near_duplicates.LAST)
