@@ -1,8 +1,8 @@
 """Sources mixed to target weights, evenly from beginning to end.
 
-The mix is a row of equal slots. Slot numbers with their bits reversed, the van
-der Corput points, are spread over the sources' shares of the total, so each
-source gets its share of slots and meets them at even distances. The n-th slot of
+The mix is a row of equal slots. Each source gets as many as hold its target, one
+at least. Slot numbers with their bits reversed, the van der Corput points, are
+dealt to the sources in runs, and the points of a run lie at even distances. The n-th slot of
 a source takes the n-th block of as many words from its documents, laid end to
 end in shuffled order and begun again after the last.
 """
@@ -21,7 +21,7 @@ from provenant.runtime import materialize, run_dir
 WEIGHTS = (5, 2, 1)
 #: Times a source may be read at most.
 MOST_PASSES = 3
-#: Words of a slot at most, and slots at least.
+#: Words of a slot at most, and slots that all words fill at least.
 SLOT_WORDS = 256
 LEAST_SLOTS = 4096
 #: Rows of a running sum within one task.
@@ -75,20 +75,22 @@ def running_start(rows: DataFrame, by: list[str], bucket: str, order: list, size
 def schedule(targets: DataFrame, total: int) -> tuple[DataFrame, float]:
     """The slots of the mix: source, nth (from 0, by source) and slot; and the words of one.
 
-    Their number is a power of two, so that the points fill it without gaps.
+    The last slot of a source may stay empty in part, so that none loses words to
+    rounding, however small it is.
     """
-    bits = max(math.ceil(math.log2(LEAST_SLOTS)), math.ceil(math.log2(max(total, 1) / SLOT_WORDS)))
-    slots = 1 << bits
-    upto = F.sum("target").over(Window.orderBy(F.col("source").asc_nulls_last()))
-    edge = lambda words: F.least(F.round(words * (slots / max(total, 1))).cast("long"), F.lit(slots))
-    shares = targets.select("source", edge(upto - F.col("target")).alias("first"), edge(upto).alias("end")).filter("end > first")
+    # A power of two, so that multiples of the width are exact.
+    width = max(total, 1) / (1 << max(math.ceil(math.log2(LEAST_SLOTS)), math.ceil(math.log2(max(total, 1) / SLOT_WORDS))))
+    needed = targets.filter("target > 0").select("source", (F.floor(F.col("target") / width) + 1).alias("slots"))
+    bits = max(1, (needed.agg(F.sum("slots")).first()[0] or 0).bit_length())
+    upto = F.sum("slots").over(Window.orderBy(F.col("source").asc_nulls_last()))
+    shares = needed.select("source", (upto - F.col("slots")).alias("first"), upto.alias("end"))
     # A source's points in parts, so that many tasks share them.
     parts = shares.withColumn("part", F.explode(F.expr(f"sequence(first, end - 1, {RUN_ROWS}L)"))).repartition("source", "part")
     points = parts.select("source", F.explode(F.expr(f"sequence(part, least(part + {RUN_ROWS}L, end) - 1)")).alias("point"))
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
     numbered = points.select("source", slot.alias("slot"), F.lit(1).cast("long").alias("one")).withColumn("stretch", F.expr(f"slot div {RUN_ROWS}"))
     ranked = running_start(numbered, ["source"], "stretch", ["slot"], "one")
-    return ranked.select("source", F.col("start").alias("nth"), "slot"), max(total, 1) / slots
+    return ranked.select("source", F.col("start").alias("nth"), "slot"), width
 
 
 def mix(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -67,6 +67,16 @@ def test_the_mix_meets_its_targets_evenly(spark):
     assert source_mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_small_sources_get_their_targets_beside_large_ones(spark):
+    words = 1100 * source_mixing.SLOT_WORDS * source_mixing.LEAST_SLOTS // 1000
+    rows = [("large", words // 1000)] * 1000 + [(f"s{i}", i) for i in range(1, 60)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, n int").selectExpr("doc_id", "source", "repeat('w ', n) as text")
+    placed, pieces = source_mixing.mix(docs, run_dir(spark, "test-mix"))
+    taken = {r.source: r.words for r in pieces.groupBy("source").agg(F.sum("words").alias("words")).collect()}
+    assert taken == {r.source: int(r.target) for r in placed.select("source", "target").distinct().collect()}
+    assert pieces.groupBy("slot").agg(F.count_distinct("source").alias("n")).filter("n > 1").count() == 0
+
+
 def test_languages_of_held_out_and_switching_texts(spark):
     draw = random.Random(5)
     syllables = {"en": ["the", "ing", "tion", "wh", "and", "er"], "de": ["sch", "ung", "ein", "ü", "und", "cht"], "es": ["ción", "ar", "los", "ñ", "que", "ado"]}
