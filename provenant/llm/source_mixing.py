@@ -93,15 +93,16 @@ def schedule(targets: DataFrame, total: int) -> tuple[DataFrame, float]:
     return ranked.select("source", F.col("start").alias("nth"), "slot"), width
 
 
-def mix(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, folder: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """What a mix of ``docs`` (doc_id, source, text) takes.
 
     Returns all documents (doc_id, text_hash, size in words, source, source_size,
     target, start: where it lies among its source's words) and the pieces taken
-    (source, start, slot, first_word, words). A text without words gives none.
+    (source, start, slot, first_word, words), both with the columns ``keep`` of
+    ``docs``. A text without words gives none.
     """
     words = F.coalesce(word_count(F.col("text")), F.lit(0)).cast("long")
-    sized = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), words.alias("size")), f"{folder}/sizes")
+    sized = materialize(docs.select(*keep, "doc_id", "source", F.xxhash64("text").alias("text_hash"), words.alias("size")), f"{folder}/sizes")
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), f"{folder}/targets")
     count, total = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
@@ -121,18 +122,17 @@ def mix(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     cut = blocks.withColumn("low", F.greatest("from", edge(F.col("nth")))).withColumn("high", F.least("to", edge(F.col("nth") + 1))).filter("high > low")
     slots = slots.select(F.col("source").alias("of"), F.col("nth").alias("n"), "slot")
     pieces = cut.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("nth") == F.col("n")))
-    return placed, pieces.select("doc_id", "text_hash", "source", "start", "slot", (F.col("low") - F.col("from")).alias("first_word"), (F.col("high") - F.col("low")).alias("words"))
+    return placed, pieces.select(*keep, "doc_id", "text_hash", "source", "start", "slot", (F.col("low") - F.col("from")).alias("first_word"), (F.col("high") - F.col("low")).alias("words"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as often as the mix begins them, up to MOST_PASSES times or not at all."""
-    _, pieces = mix(docs, run_dir(docs.sparkSession, "source-mixing"))
-    begun = pieces.filter("first_word = 0").groupBy("doc_id", "text_hash", "start").count()
-    # Rows that repeat a document share one number.
-    copies = begun.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(F.max("count").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("doc.text") == F.col("hash")))
-    return joined.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")
+    """``docs`` as often as the mix begins them, up to MOST_PASSES times or not at all, in order of the slots they begin in."""
+    folder = run_dir(docs.sparkSession, "source-mixing")
+    # Numbers given by the write tell rows apart that repeat a document, so each has slots of its own.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), f"{folder}/rows")
+    _, pieces = mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), folder, keep=("row",))
+    begun = pieces.filter("first_word = 0").select("row", "slot", "start")
+    return rows.join(begun, "row").orderBy("slot", "start").select("doc.*")
 
 
 def document_shares(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,16 @@ def test_small_sources_get_their_targets_beside_large_ones(spark):
     assert pieces.groupBy("slot").agg(F.count_distinct("source").alias("n")).filter("n > 1").count() == 0
 
 
+def test_mixed_documents_come_in_order_of_their_slots(spark, tmp_path):
+    rows = [(i, "abc"[i % 3], "w " * (i % 40)) for i in range(600)] + [(None, "c", "w w w")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    _, pieces = source_mixing.mix(docs, run_dir(spark, "test-mix"))
+    begun = pieces.filter("first_word = 0").orderBy("slot", "start").collect()
+    source_mixing.mixed_documents(docs).write.parquet(f"{tmp_path}/mixed")
+    written = [r for part in sorted(tmp_path.glob("mixed/part-*")) for r in spark.read.parquet(str(part)).collect()]
+    assert [(r.doc_id, r.source) for r in written] == [(p.doc_id, p.source) for p in begun]
+
+
 def test_languages_of_held_out_and_switching_texts(spark):
     draw = random.Random(5)
     syllables = {"en": ["the", "ing", "tion", "wh", "and", "er"], "de": ["sch", "ung", "ein", "ü", "und", "cht"], "es": ["ción", "ar", "los", "ñ", "que", "ado"]}
