@@ -174,18 +174,20 @@ class Languages:
 
 
 def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang") -> Languages:
-    """A model of the labels in ``docs``, from at most about SAMPLE_TEXTS texts of each; rows without one are ignored.
+    """A model of the labels in ``docs``, from at most about SAMPLE_TEXTS different texts of each; rows without one are ignored.
 
-    Texts are drawn by hash, so reruns agree.
+    Texts are drawn by hash, so reruns agree. Copies of a text count once.
     """
-    known = docs.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
+    labelled = docs.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
+    known = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     # One row per language.
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    counts = {r["label"]: r["texts"] for r in known.groupBy("label").agg(F.count_distinct("hash").alias("texts")).collect()}
     names = sorted(counts)
     if not names:
         return Languages([])
     share = F.create_map(*(F.lit(x) for name in names for x in (name, min(1.0, SAMPLE_TEXTS / counts[name]))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    draw = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
+    different = known.filter(draw < F.element_at(share, F.col("label"))).dropDuplicates(["label", "hash"])
 
     def cut(texts: list[bytes]) -> list:
         taken = []
@@ -195,7 +197,7 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang") -> L
             taken.append([b" ".join(words[a : a + CHAIN]) for a in starts])
         return [pa.array(taken, pa.list_(pa.binary()))]
 
-    drawn = map_texts(known.filter(draw < F.element_at(share, F.col("label"))), [F.col("label")], "text", lambda: cut, "runs array<binary>")
+    drawn = map_texts(different, [F.col("label")], "text", lambda: cut, "runs array<binary>")
     sample = sorted((names.index(r["label"]), bytes(run)) for r in drawn.collect() for run in r["runs"])
     return Languages(names).fit([(i, run.split()) for i, run in sample if run]) if any(run for _, run in sample) else Languages([])
 

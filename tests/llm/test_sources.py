@@ -107,6 +107,14 @@ def test_languages_of_held_out_and_switching_texts(spark):
     assert {r.lang_pred for r in unlearned.collect()} == {"und"}
 
 
+def test_copies_of_a_text_enter_the_sample_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(word_languages.Languages, "fit", lambda self, samples: fitted.append(samples) or self)
+    rows = [(f"own {i}", "en") for i in range(300)] + [("copied text", "en")] * 700 + [("copied text", "de")] * 2
+    word_languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(fitted[0]) == sorted([(0, [b"copied", b"text"]), (1, [b"copied", b"text"]), *((1, [b"own", str(i).encode()]) for i in range(300))])
+
+
 def test_forward_backward_sums_over_all_labellings():
     from itertools import product
 
