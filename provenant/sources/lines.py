@@ -131,8 +131,21 @@ def dialect_lines(spark: SparkSession, root: str, dialects: tuple[str, ...]) ->
     return capture_lines(spark, root, tables, dialects)
 
 
-def read_text_lines(spark: SparkSession, paths: list[str], scratch: str) -> DataFrame:
-    """Raw JSON-lines files as ``(file_name, line_no, line)``, numbered without a sort.
+def write_text_logs(lines: DataFrame, folder: str) -> None:
+    """Write ``lines`` (file_name, line_no, line) as text, each log in a subfolder ``file_name=<name>``.
+
+    Its part files, taken by path, hold the lines in order, so many tasks share a long log.
+    """
+    named = lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line_no", "line")
+    ordered = named.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    ordered.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep="\n")
+
+
+def read_text_lines(spark: SparkSession, paths: list[str], scratch: str, line_sep: str | None = None) -> DataFrame:
+    """Raw JSON-lines files as ``(row_id, file_name, line_no, line)``, numbered without a sort.
+
+    A subfolder ``file_name=<name>`` is one log in several part files. Lines end
+    at ``line_sep``, or else at any line break.
 
     Each input split is a contiguous run of lines inside one task, and
     ``monotonically_increasing_id`` counts rows within a task. The tagged scan
@@ -140,19 +153,23 @@ def read_text_lines(spark: SparkSession, paths: list[str], scratch: str) -> Data
     a per-split count and minimum id, prefix-summed over the splits of each
     file, turn ids into line numbers.
     """
-    raw = spark.read.text(paths).select(
+    texts = spark.read.text(paths, lineSep=line_sep)
+    in_parts = "file_name" in texts.columns
+    raw = texts.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("file_name" if in_parts else "_metadata.file_name").cast("string").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     raw = materialize(raw, f"{scratch}/tagged")
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    log = F.regexp_extract("path", "^(.*)/", 1) if in_parts else F.col("path")
+    before = Window.partitionBy(log).orderBy(F.length("path"), "path", "block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     splits = materialize(splits.select("path", "block", "first_id", "offset"), f"{scratch}/splits")
     return join_small(raw, splits, ["path", "block"]).select(
+        "row_id",
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
@@ -182,6 +199,19 @@ def import_text_logs(spark: SparkSession, paths: list[str], dialect: str, root:
     materialize(files, f"{root}/capture_files.parquet")
 
 
+def import_catalogued_logs(spark: SparkSession, folder: str, files: DataFrame, root: str) -> None:
+    """Write the logs in ``folder`` that ``files`` (file_name, capture, dialect) lists as the tables that the jobs read, under ``root``."""
+    lines = read_text_lines(spark, [folder], f"{root}/scan", "\n").withColumnRenamed("row_id", "line_id")
+    for name in LINE_TABLES:
+        own = files.filter(F.col("dialect").isin([d for d, t in DIALECT_TABLE.items() if t == name])).select("file_name")
+        materialize(join_small(lines, own, "file_name").select("line_id", "file_name", "line_no", "line"), f"{root}/{name}.parquet")
+    catalogue = files.select(
+        F.monotonically_increasing_id().alias("file_id"), "capture", "dialect", F.lit(None).cast("string").alias("host_uuid"),
+        "file_name", F.current_timestamp().alias("arrived_at"),
+    )
+    materialize(catalogue, f"{root}/capture_files.parquet")
+
+
 def file_ranges(spark: SparkSession, root: str, dialects: tuple[str, ...]) -> DataFrame:
     """``(capture, dialect, file_idx, a, b)``: the first and last ``seq`` of each catalogued file.
 
