@@ -1,9 +1,9 @@
 """Quality rules per document, and what they say about whole sources.
 
-Each text is measured and judged by base rules. A source whose documents fail
-them almost throughout is judged as a whole: its failure rate is shrunk towards
-that of all sources by a beta prior fitted to them, so a few bad documents don't
-condemn a small source, and the verdict goes back to its documents.
+Each text is measured and judged by base rules. A source is judged as a whole, too:
+its failure rate is shrunk by a beta prior fitted to all other sources, so a few bad
+documents don't condemn a small one. It fails if the rate stands out from theirs and
+its documents are more likely bad than good; the verdict goes back to all of them.
 """
 
 from __future__ import annotations
@@ -23,11 +23,16 @@ LEAST_WORDS = 20
 REPEATED_PERCENT = 30
 #: Words of a window.
 WINDOW = 8
-#: A source is rejected from this shrunk failure rate on.
-SOURCE_FAILURES = 0.8
+#: A source is rejected from this shrunk failure rate on, if it also lies so many standard deviations above the others.
+SOURCE_FAILURES = 0.5
+STANDS_OUT = 3
+#: Documents that the prior weighs as much as, at most.
+MOST_PRIOR = 100
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
+COUNTED = [c.split()[0] for c in COUNTS.split(", ")]
+
 BYTES = np.arange(256)
 #: Bytes that begin a character of a word, and the symbols counted.
 IN_WORD = ((BYTES & 0xC0) != 0x80) & (BYTES != 0x20) & ((BYTES < 0x09) | (BYTES > 0x0D))
@@ -77,32 +82,41 @@ def measure(texts: list[bytes]) -> list[np.ndarray]:
     return [np.array(list(map(len, words)), np.int64), within(IN_WORD), within(SYMBOL), np.array(repeated_lines, np.int64), repeated_words(words)]
 
 
-def score(docs: DataFrame, keep: list[Column], text: str = "text") -> DataFrame:
-    """``keep``, the columns of COUNTS and ``base_failed`` for each row. A null text has no words."""
-    scored = map_texts(docs, keep, text, lambda: measure, COUNTS)
+def score(docs: DataFrame, keep: list[Column], text: str = "text", returned: str | None = None) -> DataFrame:
+    """``keep``, the columns of COUNTS and ``base_failed`` for each row; the text itself as ``returned``, if named.
+
+    A null text has no words. Repeated rows are each scored for themselves.
+    """
+    scored = map_texts(docs, keep, text, lambda: measure, COUNTS, returned)
     return scored.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")))
 
 
 def judge_sources(scored: DataFrame, folder: str) -> DataFrame:
     """One row per source of ``scored`` (source, base_failed): its shrunk failure rate and ``source_failed``.
 
-    The prior's strength comes from how far the sources' rates spread beyond
-    chance (method of moments). Rows without a source are one of their own.
+    The prior's mean is the failure rate of all other sources, and its strength comes
+    from how far their rates spread beyond chance (method of moments). Rows without
+    a source are one of their own. A single source has no others to stand out from.
     """
+    n, failures = F.col("n"), F.col("failures")
     sources = materialize(
-        scored.groupBy("source").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failures")), folder
+        scored.groupBy("source").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("double")).alias("failures")), folder
     )
-    total = sources.agg(F.count("*").alias("sources"), F.sum("n").alias("n"), F.sum("failures").alias("failures"), F.sum(F.col("n") * F.col("n")).alias("squares")).first()
-    if not total["n"]:
-        return sources.withColumns({"failure_rate": F.lit(0.0), "source_failed": F.lit(False)})
-    mean = total["failures"] / total["n"]
-    spread = sources.agg(F.sum(F.col("n") * F.pow(F.col("failures") / F.col("n") - mean, F.lit(2))).alias("s")).first()["s"]
+    sums = {"sources": F.lit(1), "documents": n, "failed": failures, "squares": n * n, "spread": failures * failures / n}
+    total = sources.agg(*(F.sum(c).alias(k) for k, c in sums.items())).first()
+    others = {k: F.lit(float(total[k] or 0)) - c for k, c in sums.items()}
+    documents = F.greatest(others["documents"], F.lit(1.0))
+    mean = others["failed"] / documents
     chance = mean * (1 - mean)
     # Variance between sources: what is left of the spread after binomial noise.
-    between = (spread - (total["sources"] - 1) * chance) / max(1.0, total["n"] - total["squares"] / total["n"])
-    strength = min(1e6, max(1.0, chance / between - 1)) if between > 0 else 1e6
-    rate = (F.col("failures") + mean * strength) / (F.col("n") + strength)
-    return sources.withColumn("failure_rate", rate).withColumn("source_failed", F.col("failure_rate") >= SOURCE_FAILURES)
+    left = others["spread"] - others["failed"] * mean - (others["sources"] - 1) * chance
+    between = left / F.greatest(documents - others["squares"] / documents, F.lit(1.0))
+    strength = F.when(between > chance / (MOST_PRIOR + 1), F.greatest(chance / between - 1, F.lit(1.0))).otherwise(F.lit(float(MOST_PRIOR)))
+    fitted = sources.withColumns({"mean": mean, "chance": chance, "strength": strength})
+    judged = fitted.withColumn("failure_rate", (failures + F.col("mean") * F.col("strength")) / (n + F.col("strength")))
+    far = F.col("failure_rate") > F.col("mean") + STANDS_OUT * F.sqrt(F.col("chance") / (F.col("strength") + 1))
+    alone = F.lit((total["sources"] or 0) < 2)
+    return judged.select("source", "n", "failures", "failure_rate", (~alone & far & (F.col("failure_rate") >= SOURCE_FAILURES)).alias("source_failed"))
 
 
 def with_verdicts(scored: DataFrame, sources: DataFrame) -> DataFrame:
@@ -115,10 +129,11 @@ def with_verdicts(scored: DataFrame, sources: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (text, source and any others) that the rules keep, unchanged."""
     folder = run_dir(docs.sparkSession, "quality-rules")
-    source = F.col("source").alias("source")
-    sources = judge_sources(score(docs, [source]), f"{folder}/sources")
-    judged = with_verdicts(score(docs, [F.struct("*").alias("doc"), source]), sources)
-    return judged.filter("kept").select("doc.*")
+    rest = F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("rest")
+    # Written once with their texts, so that each is measured once.
+    scored = materialize(score(docs, [rest, F.col("source")], returned="text").drop(*COUNTED), f"{folder}/scores")
+    judged = with_verdicts(scored, judge_sources(scored, f"{folder}/sources"))
+    return judged.filter("kept").select(*(F.col(c if c == "text" else f"rest.`{c}`") for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Bytes of text handed to a function at once; a longer single text comes alone.
 SLICE_BYTES = 4 << 20
@@ -57,16 +57,19 @@ def map_texts(
     text: str,
     make: Callable[[], Callable[[list[bytes]], list]],
     fields: str,
+    returned: str | None = None,
 ) -> DataFrame:
     """``keep`` and, beside it, the columns a Python function makes of each text.
 
     ``make`` runs once per task and returns the function, which takes the texts
     of a slice (null: empty) and returns one array per column of ``fields``, a
-    DDL string.
+    DDL string. With ``returned``, the text comes back under that name, so jobs that
+    go on with it needn't send it twice.
     """
     rows = docs.select(*keep, F.col(text).cast("binary").alias("_text"))
     kept = rows.drop("_text")
-    schema = StructType([*kept.schema.fields, *StructType.fromDDL(fields).fields])
+    back = [StructField(returned, StringType())] if returned else []
+    schema = StructType([*kept.schema.fields, *StructType.fromDDL(fields).fields, *back])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +78,7 @@ def map_texts(
             for part in slices(batch, "_text"):
                 texts = [t or b"" for t in part.column("_text").to_pylist()]
                 made = [c if isinstance(c, pa.Array) else pa.array(c) for c in function(texts)]
+                made += [part.column("_text").view(pa.string())] if returned else []
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)
 
     return map_batches(rows, run, schema)

@@ -33,6 +33,16 @@ def test_a_source_that_fails_throughout_takes_its_documents_along(spark):
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_sources_are_judged_by_how_they_stand_out(spark):
+    counts = {f"usual {i}": (1000, 80 + 10 * i) for i in range(8)} | {"bad": (1000, 700), "unlucky": (3, 3), "fair": (1000, 300), None: (50, 4)}
+    rows = [(s, k < failed) for s, (n, failed) in counts.items() for k in range(n)]
+    scored = spark.createDataFrame(rows, "source string, base_failed boolean")
+    found = quality_rules.judge_sources(scored, run_dir(spark, "test-sources")).collect()
+    assert {r.source for r in found if r.source_failed} == {"bad"} and len(found) == len(counts)
+    alone = quality_rules.judge_sources(scored.filter("source = 'bad'"), run_dir(spark, "test-sources")).collect()
+    assert [r.source_failed for r in alone] == [False]
+
+
 def test_targets_fill_up_small_sources(spark):
     draw = random.Random(3)
     for n in (1, 2, 7, 40):
