@@ -9,6 +9,7 @@ word is ``[^\\x20\\x09-\\x0D]+`` and needs no decoding.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -31,21 +32,43 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+#: What a task leaves for the next ones of its job in the same Python process.
+_kept: dict = {}
+
+
+def kept_for(job: str) -> dict:
+    """``_kept``, emptied if another job has filled it, as Spark keeps its Python processes."""
+    if _kept.get("job") != job:
+        _kept.clear()
+        _kept["job"] = job
+    return _kept
+
+
+def kept() -> dict:
+    return _kept
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``rows.mapInArrow``, with this package's folder on the Python workers' path."""
+    job = uuid.uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_for(job)
+        return function(batches)
+
     environment, folder = rows.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     path = environment.get("PYTHONPATH", "").split(os.pathsep)
     if folder not in path:
         environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, path)])
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about SLICE_BYTES of ``column``."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``size`` bytes of ``column``."""
     if not batch.num_rows:
         return
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
+    group = np.cumsum(lengths, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)

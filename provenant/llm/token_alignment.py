@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,6 +38,12 @@ PIECE_ENDS = 1 << 16
 #: Neither tokenizer joins a character to the space behind it, so texts are encoded in parts cut there.
 CUT = re.compile(f"(?<=[^{WHITE}])(?= )")
 
+#: Bytes of text in a block.
+BLOCK_BYTES = 1 << 20
+
+#: Words whose ids a task remembers.
+MEMO_WORDS = 200_000
+
 #: Words that a library encodes in one call.
 BATCH = 4096
 
@@ -92,14 +99,15 @@ class Aligner:
 
     def ids(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
         """The ids of each word, which begins with a space, in A and B; None if their bytes aren't the word's."""
-        found = []
+        found, spelled, length = [], self.b_bytes.__getitem__, self.a_lengths.tolist().__getitem__
         for at in range(0, len(words), BATCH):
             part = words[at : at + BATCH]
             second = self.second.encode([w[1:] for w in part], num_threads=1)
             for word, a, b in zip(part, self.first.encode_batch_fast(part, add_special_tokens=False), second):
                 b, raw = [self.space] if word == " " else b, word.encode()
-                same = b"".join(map(self.b_bytes.__getitem__, b)) == raw and self.a_lengths[a.ids].sum() == len(raw)
-                found.append((np.array(a.ids, np.uint32).tobytes(), np.array(b, np.uint32).tobytes()) if same else None)
+                a = a.ids
+                same = b"".join(map(spelled, b)) == raw and sum(map(length, a)) == len(raw)
+                found.append((array("I", a).tobytes(), array("I", b).tobytes()) if same else None)
         return found
 
     def align(self, texts: list[bytes], known) -> dict:
@@ -152,9 +160,9 @@ def aligned_blocks(docs: DataFrame, key: str, text: str, byte_level: str, pieces
     schema = StructType([StructField("keys", ArrayType(rows.schema["key"].dataType)), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = memo("alignment", file.value + str(hash(model.value)), lambda: Aligner(file.value, model.value).ids)
+        known = memo("alignment", file.value + str(hash(model.value)), lambda: Aligner(file.value, model.value).ids, MEMO_WORDS)
         aligner, block = known.work.__self__, TaskContext.get().partitionId() << 40
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", BLOCK_BYTES)):
             found = aligner.align([t or b"" for t in part.column("text").to_pylist()], known)
             pairs, place, counts = np.unique(found["pairs"], return_inverse=True, return_counts=True)
             place += len(pairs) * np.repeat(np.arange(part.num_rows), found["totals"][3])

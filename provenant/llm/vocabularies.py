@@ -18,6 +18,8 @@ from itertools import chain
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from provenant.llm.texts import kept
+
 #: Characters with the Unicode property White_Space, as \s has it in the tokenizer files.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -56,21 +58,21 @@ def little_endian(ids: array) -> bytes:
 class Memo(dict):
     """What ``work`` makes of each piece, kept for the pieces seen last.
 
-    After MEMO_ENTRIES pieces a new generation begins; it takes over from the one
+    After ``entries`` pieces a new generation begins; it takes over from the one
     before what is seen again, and the rest is forgotten with the next change.
 
     ``learn`` must see the pieces of a slice before they are looked up. Longer
     pieces than MEMO_PIECE are forgotten with the next slice.
     """
 
-    def __init__(self, work):
+    def __init__(self, work, entries: int = MEMO_ENTRIES):
         super().__init__()
-        self.work, self.long, self.before = work, [], {}
+        self.work, self.entries, self.long, self.before = work, entries, [], {}
 
     def learn(self, pieces: Iterable) -> None:
         for piece in self.long:
             self.pop(piece, None)
-        if len(self) > MEMO_ENTRIES:
+        if len(self) > self.entries:
             self.before = dict(self)
             self.clear()
         # Looked up one by one: set operations with a mapping run through all of it.
@@ -85,15 +87,12 @@ class Memo(dict):
         self.update(zip(new, self.work(new)))
 
 
-#: Memos by purpose and tokenizer; Spark keeps its Python processes from task to task.
-_memos: dict = {}
-
-
-def memo(purpose: str, tokenizer: str, make) -> Memo:
-    key = (purpose, hash(tokenizer))
-    if key not in _memos:
-        _memos[key] = Memo(make())
-    return _memos[key]
+def memo(purpose: str, tokenizer: str, make, entries: int = MEMO_ENTRIES) -> Memo:
+    """The memo for a purpose and tokenizer, shared by the tasks of a job that run in one process."""
+    memos, key = kept(), (purpose, hash(tokenizer))
+    if key not in memos:
+        memos[key] = Memo(make(), entries)
+    return memos[key]
 
 
 class TextEncoder:
