@@ -26,8 +26,8 @@ def _vertex(edges: DataFrame, kind: str, **columns: str) -> Column:
     return F.struct(F.lit(kind).alias("kind"), *[part.alias(c) for part, c in zip(parts, VERTEX_COLUMNS[1:])])
 
 
-def influences(edges: DataFrame) -> DataFrame:
-    """``(capture, seq, source, target)``: one influence per edge."""
+def influences(edges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(capture, seq, source, target)`` and the columns in ``keep``: one influence per edge."""
     actor = _vertex(edges, "process", pid="proc_pid", pid_ts="proc_ts")
     child = _vertex(edges, "process", pid="child_pid", pid_ts="child_ts")
     file = _vertex(edges, "file", file_id="file_id")
@@ -37,7 +37,7 @@ def influences(edges: DataFrame) -> DataFrame:
     outward = content.isin(PROCESS_FORK, FILE_WRITE) | ((content == NET_CONNECT) & (F.col("direction") != IN))
     known = edges.filter(content.isin(PROCESS_FORK, PROCESS_LOAD, FILE_READ, FILE_WRITE, NET_CONNECT))
     return known.select(
-        "capture", "seq",
+        "capture", "seq", *keep,
         F.when(outward, actor).otherwise(other).alias("source"),
         F.when(outward, other).otherwise(actor).alias("target"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provenant.functions.parse import floor_div
 from provenant.operators.edges import FILE_READ, FILE_WRITE, NET_CONNECT, PROCESS_EXEC, PROCESS_FORK, PROCESS_LOAD
 
 # Default train/test cutoff for trace captures: 2018-04-13 15:25:25.72 UTC in nanoseconds.
@@ -37,6 +38,25 @@ def hourly_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+def edge_totals(edges: DataFrame) -> DataFrame:
+    """Edges and active processes per host, kind and hour of ``at`` (ns), and the totals of every level.
+
+    Edges are first counted per process, so all levels come from one small table.
+    An edge without a host or time belongs to a group of its own.
+    """
+    actor = F.struct("host_id", "proc_pid", "proc_ts").alias("actor")
+    counted = edges.select("host_id", "content", floor_div(F.col("at"), HOUR_NS).alias("hour"), actor).groupBy(
+        "host_id", "content", "hour", "actor"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    levels = {"hour": ["host_id", "content", "hour"], "kind": ["host_id", "content"], "host": ["host_id"], "all": []}
+    totals = counted.groupingSets(list(levels.values()), "host_id", "content", "hour").agg(
+        F.grouping_id().alias("grouped"), F.sum("n").alias("n"), F.count_distinct("actor").alias("processes")
+    )
+    # The grouping id has a bit for each column that a level leaves out, the last column's being the lowest.
+    level = F.create_map(*[F.lit(x) for k, name in enumerate(levels) for x in ((1 << k) - 1, name)])
+    return totals.select(level[F.col("grouped").cast("int")].alias("level"), "host_id", "content", "hour", "n", "processes")
+
+
 def counts_by_host(edges: DataFrame) -> DataFrame:
     return edges.groupBy("host_id", "content", "direction").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 WORK_DIR_CONF = "provenant.work.dir"
 BROADCAST_BYTES_CONF = "provenant.broadcast.maxBytes"
@@ -69,6 +70,20 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_before(spark: SparkSession, path: str, ddl: str, batch_id: int) -> DataFrame:
+    """What the latest batch before ``batch_id`` stored under ``path``; no rows if none did.
+
+    Batches write to ``batch_id=<id>``. One that is run again after a stop finds the
+    same rows as the first time, and replaces its own.
+    """
+    try:
+        stored = spark.read.schema(f"{ddl}, batch_id bigint").parquet(path).filter(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return spark.createDataFrame([], ddl)
+    newest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
 def size_of(small: DataFrame) -> int:
     """Upper bound on the memory of ``small``'s rows when broadcast, from their text lengths."""
     texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in small.dtypes if kind == "string"]
