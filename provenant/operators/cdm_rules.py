@@ -211,20 +211,22 @@ def _as_is(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def checked_events(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
+def checked_events(recs: DataFrame, keep: Stage = _as_is, history: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
     """``(rw_loads, nets)``: events that need a file or socket, with what they found and ``fault``.
 
     ``rw_loads`` are executes, reads and writes; only theia looks their file
     up. ``nets`` are network events. These are the only lookups that can turn a
     line into a reject. ``keep(df, name)`` is applied to each frame; jobs pass
     one that writes the frame out, so later steps start from a stored table.
+    ``history(df, name)`` is applied to the versions before anything is looked up in
+    them; jobs that read a file in pieces add those of its earlier pieces.
     """
     pending = recs.filter(F.col("stage") == PENDING)
     c = F.col("content")
     file_event = c.isin(PROCESS_LOAD, FILE_READ, FILE_WRITE)
     theia_files = asof_lookup(
         pending.filter(_dialect_is(THEIA) & file_event),
-        file_history(recs).withColumnRenamed("uuid", "object_uuid"),
+        history(file_history(recs), "files").withColumnRenamed("uuid", "object_uuid"),
         SCOPE + ["object_uuid"], ["name"], prefix="f_",
     )
     rw_loads = theia_files.unionByName(pending.filter(~_dialect_is(THEIA) & file_event), allowMissingColumns=True)
@@ -233,32 +235,32 @@ def checked_events(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, Da
     fault = F.when(_dialect_is(THEIA) & ~_flag("f_found"), undeclared).when(
         _dialect_is(THEIA) & (c == PROCESS_LOAD) & F.col("ts").isNull(), no_time
     )
-    return keep(rw_loads.withColumn("fault", fault), "rw_loads"), keep(with_sockets(recs), "nets")
+    return keep(rw_loads.withColumn("fault", fault), "rw_loads"), keep(with_sockets(recs, history), "nets")
 
 
-def with_sockets(recs: DataFrame) -> DataFrame:
+def with_sockets(recs: DataFrame, history: Stage = _as_is) -> DataFrame:
     """Network events with the socket in force, and the fault of those without one."""
     nets = asof_lookup(
         recs.filter((F.col("stage") == PENDING) & (F.col("content") == NET_CONNECT)),
-        flow_history(recs).withColumnRenamed("uuid", "object_uuid"),
+        history(flow_history(recs), "flows").withColumnRenamed("uuid", "object_uuid"),
         SCOPE + ["object_uuid"], ["sip", "dip", "sport", "dport"], prefix="n_",
     )
     undeclared = F.struct(F.lit(DROP).alias("severity"), F.lit("socket not declared in this part").alias("reason"))
     return nets.withColumn("fault", F.when(~F.col("n_found"), undeclared))
 
 
-def with_parents(recs: DataFrame, rw_loads: DataFrame) -> DataFrame:
+def with_parents(recs: DataFrame, rw_loads: DataFrame, history: Stage = _as_is) -> DataFrame:
     """The executes among ``rw_loads`` that passed, with their parent and executable name."""
     return asof_lookup(
         rw_loads.filter((F.col("content") == PROCESS_LOAD) & F.col("fault").isNull()),
-        parent_history(recs).withColumnRenamed("child_uuid", "subject_uuid"),
+        history(_keyed(parent_history(recs), "child_uuid"), "parents").withColumnRenamed("uuid", "subject_uuid"),
         SCOPE + ["subject_uuid"], ["parent_uuid"], prefix="p_",
     ).withColumn("load_name", _load_name())
 
 
-def name_inputs(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rw_loads, nets = checked_events(recs, keep)
-    return keep(with_parents(recs, rw_loads), "loads"), rw_loads, nets
+def name_inputs(recs: DataFrame, keep: Stage = _as_is, history: Stage = _as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
+    rw_loads, nets = checked_events(recs, keep, history)
+    return keep(with_parents(recs, rw_loads, history), "loads"), rw_loads, nets
 
 
 JUDGED = ["line_id", "capture", "dialect", "file_idx", "seq", "outcome", "reason", "line"]
@@ -281,11 +283,13 @@ def judge(recs: DataFrame, rw_loads: DataFrame, nets: DataFrame) -> DataFrame:
     return first
 
 
-def with_names(recs: DataFrame, probes: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+def with_names(
+    recs: DataFrame, probes: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame], history: Stage = _as_is
+) -> DataFrame:
     """``probes`` with ``looked_name``, the name in force of the process ``name_key``."""
     phase = F.when(_dialect_is(FIVEDIRECTIONS) & (F.col("content") == PROCESS_LOAD), F.lit(AFTER_OWN_LINE)).otherwise(F.lit(BEFORE_OWN_LINE))
     looked = asof_lookup(
-        probes, name_history(recs, *inputs).withColumnRenamed("uuid", "name_key"), SCOPE + ["name_key"], ["name"],
+        probes, history(name_history(recs, *inputs), "names").withColumnRenamed("uuid", "name_key"), SCOPE + ["name_key"], ["name"],
         probe_phase=phase, prefix="m_",
     )
     return looked.withColumn("looked_name", F.coalesce(F.col("m_name"), F.lit(UNKNOWN)))
@@ -298,13 +302,13 @@ def executes(recs: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame]) ->
     return exec_edges(named.unionByName(loads.filter("not p_found"), allowMissingColumns=True))
 
 
-def resolve(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
+def resolve(recs: DataFrame, keep: Stage = _as_is, history: Stage = _as_is) -> tuple[DataFrame, DataFrame]:
     """``(judged, edges)``: every line with its final outcome, and the edge table.
 
     ``recs`` are classified records with :func:`line_faults` applied.
-    ``keep`` stores intermediate frames (see :func:`checked_events`).
+    ``keep`` stores intermediate frames, and ``history`` may add to the versions (see :func:`checked_events`).
     """
-    inputs = loads, rw_loads, nets = name_inputs(recs, keep)
+    inputs = loads, rw_loads, nets = name_inputs(recs, keep, history)
     c = F.col("content")
 
     # Name lookups: actor names of theia and fivedirections reads, writes and
@@ -315,7 +319,7 @@ def resolve(recs: DataFrame, keep: Stage = _as_is) -> tuple[DataFrame, DataFrame
     )
     named_actor = actors.filter(_dialect_is(THEIA, FIVEDIRECTIONS)).withColumn("name_key", F.col("subject_uuid"))
     parents = loads.filter("p_found").withColumn("name_key", F.col("p_parent_uuid"))
-    looked = with_names(recs, named_actor.unionByName(parents, allowMissingColumns=True), inputs)
+    looked = with_names(recs, named_actor.unionByName(parents, allowMissingColumns=True), inputs, history)
     actors = looked.filter(c != PROCESS_LOAD).unionByName(actors.filter(_dialect_is(TRACE, CADETS)), allowMissingColumns=True)
     loads = looked.filter(c == PROCESS_LOAD).unionByName(loads.filter("not p_found"), allowMissingColumns=True)
     forks = recs.filter((F.col("stage") == PENDING) & (c == PROCESS_FORK))
