@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from provenant.functions.jsonlines import JSON_OPTIONS, text, with_decoded
-from provenant.functions.keys import is_canonical_uuid
 from provenant.operators.edges import (
     FILE_READ,
     FILE_WRITE,
@@ -109,7 +108,7 @@ RECORD_COLUMNS = [
     "line_id", "capture", "dialect", "file_idx", "seq",
     "is_object", "has_datum", "variant",
     # Event
-    "event_type", "host_uuid", "ts", "subject_uuid", "subject_ok", "object_uuid", "object_ok",
+    "event_type", "host_uuid", "ts", "subject_uuid", "object_uuid",
     "object_path", "has_path_wrapper", "has_map", "exec",
     # Subject, NetFlowObject, FileObject
     "uuid", "parent_uuid", "has_parent", "path",
@@ -126,8 +125,7 @@ def decode_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per CDM line with its variant and the fields the rules read.
 
     ``variant`` is Event, NetFlowObject, Subject or FileObject by precedence,
-    null for objects holding none of them. ``*_ok`` flags tell whether a
-    reference is a canonical UUID. ``has_map`` is about the variant's own
+    null for objects holding none of them. ``has_map`` is about the variant's own
     property map (``baseObject.properties.map`` for FileObject). ``line`` and
     the columns in ``keep`` are carried through.
     """
@@ -169,9 +167,7 @@ def decode_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(is_ev, leaf(EVENT, "hostId")).alias("host_uuid"),
         F.when(is_ev, ev["timestampNanos"]).alias("ts"),
         F.when(is_ev, F.lower(subject_raw)).alias("subject_uuid"),
-        F.when(is_ev, is_canonical_uuid(subject_raw)).alias("subject_ok"),
         F.when(is_ev, F.lower(object_raw)).alias("object_uuid"),
-        F.when(is_ev, is_canonical_uuid(object_raw)).alias("object_ok"),
         F.when(is_ev, leaf(EVENT, "predicateObjectPath", "string")).alias("object_path"),
         F.when(is_ev, ev["predicateObjectPath"].isNotNull()).alias("has_path_wrapper"),
         has_map.alias("has_map"),

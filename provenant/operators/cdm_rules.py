@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provenant.functions.keys import is_canonical_uuid, name_uuid_keys, uuid_low64
+from provenant.functions.keys import name_uuid_keys, uuid_low64
 from provenant.functions.parse import address_usable, ipv4_struct
 from provenant.operators.asof import AFTER_OWN_LINE, BEFORE_OWN_LINE, asof_lookup
 from provenant.operators.cdm import (
@@ -91,17 +91,17 @@ def line_faults(recs: DataFrame) -> DataFrame:
     nf, su, fo = v == NETFLOW, v == SUBJECT, v == FILEOBJECT
     l_unusable, l_bad = _address_state("local_address")
     r_unusable, r_bad = _address_state("remote_address")
-    uuid_bad = ~is_canonical_uuid(F.col("uuid"))
+    # References and ids are keys as they are written, whatever their form.
+    uuid_missing = _missing("uuid")
     ts_missing = _missing("ts")
 
     checks = [
         (~F.col("is_object"), ERROR, "not a JSON object"),
         (~F.col("has_datum"), ERROR, "no datum object"),
         ((v == EVENT) & _missing("event_type"), ERROR, "missing event type"),
-        (ev & ~_flag("subject_ok"), ERROR, "missing or malformed subject"),
+        (ev & _missing("subject_uuid"), ERROR, "missing subject"),
         (ev & _dialect_is(TRACE, CADETS) & _missing("object_uuid"), DROP, "missing predicateObject"),
         (ev & _missing("object_uuid"), ERROR, "missing predicateObject"),
-        (ev & ~_flag("object_ok"), ERROR, "malformed predicateObject"),
         # forks
         (fork & _dialect_is(TRACE, CADETS) & no_map, ERROR, "missing properties.map"),
         (fork & _dialect_is(CADETS) & _missing("exec"), ERROR, "missing exec"),
@@ -128,15 +128,15 @@ def line_faults(recs: DataFrame) -> DataFrame:
         (nf & r_unusable, DROP, "unusable remote address"),
         (nf & _dialect_is(THEIA) & l_unusable, ERROR, "unusable local address with a usable remote one"),
         (nf & (_missing("local_port") | _missing("remote_port")), ERROR, "missing flow port"),
-        (nf & uuid_bad, ERROR, "missing or malformed uuid"),
+        (nf & uuid_missing, ERROR, "missing uuid"),
         # process declarations
-        (su & uuid_bad, ERROR, "missing or malformed uuid"),
+        (su & uuid_missing, ERROR, "missing uuid"),
         (su & _dialect_is(THEIA) & ~_flag("has_parent"), ERROR, "missing parentSubject"),
-        (su & _flag("has_parent") & ~is_canonical_uuid(F.col("parent_uuid")), ERROR, "malformed parentSubject"),
+        (su & _flag("has_parent") & _missing("parent_uuid"), ERROR, "parentSubject without UUID"),
         (su & _dialect_is(THEIA) & no_map, ERROR, NO_PROPERTIES),
         # file declarations (theia only reads them)
         (fo & _dialect_is(THEIA) & no_map, ERROR, "missing baseObject.properties.map"),
-        (fo & _dialect_is(THEIA) & uuid_bad, ERROR, "missing or malformed uuid"),
+        (fo & _dialect_is(THEIA) & uuid_missing, ERROR, "missing uuid"),
     ]
     fault = first_fault(checks)
     stage = (

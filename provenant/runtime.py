@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 WORK_DIR_CONF = "provenant.work.dir"
@@ -60,14 +61,11 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back from shared storage survives executor loss, unlike a cached
     or locally checkpointed frame.
     """
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        return df.sparkSession.read.parquet(path)
-    w.parquet(path)
-    # The schema is known, so reading back needs no footer scan or inference job.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    last = partition_by or []
+    df.write.mode("overwrite").partitionBy(*last).parquet(path)
+    # The schema is known, so reading back needs no footer scan or inference job, and works without rows.
+    fields = sorted(df.schema.fields, key=lambda f: last.index(f.name) + 1 if f.name in last else 0)
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)
 
 
 def stored_before(spark: SparkSession, path: str, ddl: str, batch_id: int) -> DataFrame:

@@ -29,6 +29,7 @@ from provenant.operators.cdm import CDM_DIALECTS_ORDER, TRACE
 from provenant.plans.cdm import rejects_of
 from provenant.plans.topics import TRAIN_TEST
 from provenant.runtime import join_small, materialize, run_dir
+from provenant.sinks.topics import publish
 from provenant.sources.lines import delivered_files, read_table
 
 log = logging.getLogger(__name__)
@@ -73,7 +74,8 @@ def ready_files(candidates: DataFrame, done: DataFrame, closed: DataFrame) -> Da
 
 
 def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root: str, out: str,
-                 cutoff: int = summaries.DEFAULT_CUTOFF, split_dialects: tuple[str, ...] = (TRACE,)) -> None:
+                 cutoff: int = summaries.DEFAULT_CUTOFF, split_dialects: tuple[str, ...] = (TRACE,),
+                 kafka_options: dict[str, str] | None = None) -> None:
     """Number, normalise, pack and publish the part files this batch makes ready.
 
     A row of ``deliveries`` with ``n_files`` set is no file: it tells that its
@@ -150,7 +152,7 @@ def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root
     )
     frame = messages.topic_frame(layout, F.col("splits"))
     packed = materialize(messages.pack_logs(frame, logs), f"{out}/packs/{here}")
-    messages.encode_packs(packed).write.mode("overwrite").parquet(f"{out}/published/{here}")
+    publish(packed, f"{out}/published/{here}", kafka_options)
 
     # Counters after each completed file, carried on from earlier batches.
     per_file = edges.groupBy("capture", "file_idx").agg(F.count(F.lit(1)).alias("n_edges"))
@@ -170,7 +172,7 @@ def ingest_batch(spark: SparkSession, deliveries: DataFrame, batch_id: int, root
     log.info("batch %s: %s files ready", batch_id, n_ready)
 
 
-def start(spark: SparkSession, source_dir: str, root: str, out: str, files_per_batch: int = 1):
+def start(spark: SparkSession, source_dir: str, root: str, out: str, files_per_batch: int = 1, kafka_options: dict[str, str] | None = None):
     """Start ingestion over delivery-catalogue files arriving in ``source_dir``; stops when caught up."""
     deliveries = (
         spark.readStream.schema(DELIVERY_DDL)
@@ -178,7 +180,7 @@ def start(spark: SparkSession, source_dir: str, root: str, out: str, files_per_b
         .parquet(source_dir)
     )
     return (
-        deliveries.writeStream.foreachBatch(lambda df, i: ingest_batch(spark, df, i, root, out))
+        deliveries.writeStream.foreachBatch(lambda df, i: ingest_batch(spark, df, i, root, out, kafka_options=kafka_options))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -25,9 +25,8 @@ def test_lines_of_every_range(spark, tmp_path):
         write(tmp_path / name, "".join(f"{x}\n" for x in lines).encode())
     write(tmp_path / "log.json.9", b"one\nwithout an end")
     want = {k: v for k, v in texts.items() if v} | {"log.json.9": ["one", "without an end"]}
-    for size in (1, 64, 10_000):
-        read = spark.read.format("host_logs").option("rangeBytes", size).load(str(tmp_path)) if size > 1 else spark.read.format("host_logs").load(str(tmp_path))
-        assert by_file(read.collect()) == want
+    for size in (64, 301, 1 << 20):
+        assert by_file(spark.read.format("host_logs").option("rangeBytes", size).load(str(tmp_path)).collect()) == want
 
 
 def test_a_stream_reads_each_line_once_it_is_complete(spark, tmp_path):

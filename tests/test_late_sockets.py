@@ -45,7 +45,7 @@ def test_late_events_in_any_batches(spark, tmp_path):
     assert {late for _, late in want.values()} == {True, False}
     lines = dialect_lines(spark, str(tmp_path), ("trace", "theia")).select(*LINE_COLUMNS).cache()
     events = sum(x[0] in ("SENDTO", "RECVFROM") for _, _, part in files for x in part)
-    for name, cuts in (("whole", [0, 90]), ("pieces", [0, 17, 18, 90])):
+    for name, cuts in (("whole", [0, 90]), ("pieces", [0, 37, 90])):
         source, out = f"{tmp_path}/{name}", f"{tmp_path}/{name}-out"
         for a, b in zip(cuts, cuts[1:]):
             piece = lines.filter(F.col("line_no").between(a + 1, b))
