@@ -129,7 +129,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as often as the mix begins them, up to MOST_PASSES times or not at all, in order of the slots they begin in."""
     folder = run_dir(docs.sparkSession, "source-mixing")
     # Numbers given by the write tell rows apart that repeat a document, so each has slots of its own.
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), f"{folder}/rows")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered.write.option("compression", "zstd").parquet(f"{folder}/rows")
+    rows = docs.sparkSession.read.schema(numbered.schema).parquet(f"{folder}/rows")
     _, pieces = mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), folder, keep=("row",))
     begun = pieces.filter("first_word = 0").select("row", "slot", "start")
     return rows.join(begun, "row").orderBy("slot", "start").select("doc.*")
