@@ -70,9 +70,15 @@ class SortedLines:
             yield found
 
 
+def scaled(rows: np.ndarray) -> np.ndarray:
+    """Rows divided by powers of two, which rounds nothing, so that squares of very large or small values don't overflow."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(1, initial=0))[1][:, None])
+
+
 def search_block(vectors: tuple, queries: tuple, neighbours: int) -> Iterator[tuple[int, int, float]]:
     """The best of a block for each query: its id, the vector's id and their cosine."""
     (ids, data), (query_ids, asked) = vectors, queries
+    data, asked = scaled(data), scaled(asked)
     lengths, query_lengths = np.sqrt((data * data).sum(1)), np.sqrt((asked * asked).sum(1))
     lines = np.random.default_rng(SEED).standard_normal((data.shape[1], LINES))
     index = SortedLines(data / lengths[:, None], lines)

@@ -35,6 +35,7 @@ SWITCH = 0.05
 ROWS = 1 << 16
 STEPS, RATE, SHRINK = 60, 0.2, 1e-6
 
+#: Letters, and some signs such as fractions that str.isalpha tells from them.
 LETTER = re.compile(r"[^\W\d_]")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -216,7 +217,7 @@ def predict_languages(docs: DataFrame, model: Languages, keep: list[Column], tex
         names = np.array([*model.names, "und"], object)
 
         def of(texts: list[bytes]) -> list:
-            lettered = np.array([bool(LETTER.search(t.decode())) for t in texts]) & bool(model.names)
+            lettered = np.array([any(m[0].isalpha() for m in LETTER.finditer(t.decode())) for t in texts]) & bool(model.names)
             chance, counts = model.label([t if x else b"" for t, x in zip(texts, lettered)])
             ends = np.cumsum(counts)
             owner = np.repeat(np.arange(len(texts)), counts)

@@ -109,10 +109,10 @@ def test_languages_of_held_out_and_switching_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
     both = " ".join([*(word("en") for _ in range(12)), *(word("de") for _ in range(14))])
-    odd = spark.createDataFrame([(0, both), (1, None), (2, ""), (3, "12 !? 3")], "doc_id long, text string")
+    odd = spark.createDataFrame([(0, both), (1, None), (2, ""), (3, "12 !? 3"), (4, "½ ²")], "doc_id long, text string")
     switched, *none = word_languages.predict_languages(odd, model, [F.col("doc_id")]).orderBy("doc_id").collect()
     assert [s.lang for s in switched.switches] == ["en", "de"] and abs(switched.switches[1].word - 12) <= 1
-    assert [(r.lang_pred, r.score) for r in none] == [("und", 0.0)] * 3
+    assert [(r.lang_pred, r.score) for r in none] == [("und", 0.0)] * 4
     unlearned = word_languages.predict_languages(odd, word_languages.fit_languages(docs.limit(0)), [F.col("doc_id")])
     assert {r.lang_pred for r in unlearned.collect()} == {"und"}
 
@@ -188,3 +188,11 @@ def test_few_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 2.0])], "vec_id long, embedding array<double>")
     assert [(r.rank, r.vec_id) for r in nearest_vectors.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert nearest_vectors.nearest(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_cosines_of_very_large_and_small_vectors():
+    data = np.array([[3.0, 4.0], [4.0, 3.0], [-1.0, 2.0]])
+    ids = np.arange(3)
+    want = sorted(nearest_vectors.search_block((ids, data), (ids, data), 2))
+    for size in (2.0**660, 2.0**-660):
+        assert sorted(nearest_vectors.search_block((ids, data * size), (ids, data), 2)) == want
