@@ -6,8 +6,8 @@ line; a vector within it collides. The windows widen step by step, as if all
 vectors were hashed anew with wider buckets, until enough vectors collide on enough
 lines; those are compared exactly.
 
-The arrays are built per block of vectors, and each block of queries meets each
-block of vectors in one task. Only a query's best few per block leave it.
+The arrays are built once per block of vectors. Blocks stay where they are dealt, and
+all queries stream past each. Only a query's best few per block leave it.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ COLLIDING = 0.7
 ENOUGH = 0.1
 #: First half-width of a window between unit vectors, and its growth.
 WIDTH, GROWTH = 0.1, 1.4
-#: Vectors and queries of a block.
-BLOCK = 2048
+#: Vectors of a block, and queries that are searched at once.
+BLOCK = 4096
+QUERIES = 1024
 SEED = 20_180_407
 
 
@@ -75,19 +76,31 @@ def scaled(rows: np.ndarray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(1, initial=0))[1][:, None])
 
 
-def search_block(vectors: tuple, queries: tuple, neighbours: int) -> Iterator[tuple[int, int, float]]:
-    """The best of a block for each query: its id, the vector's id and their cosine."""
-    (ids, data), (query_ids, asked) = vectors, queries
-    data, asked = scaled(data), scaled(asked)
-    lengths, query_lengths = np.sqrt((data * data).sum(1)), np.sqrt((asked * asked).sum(1))
-    lines = np.random.default_rng(SEED).standard_normal((data.shape[1], LINES))
-    index = SortedLines(data / lengths[:, None], lines)
-    least = neighbours + 1 + int(ENOUGH * len(ids))
-    for i, found in enumerate(index.candidates(asked / query_lengths[:, None] @ lines, least)):
-        found = found[ids[found] != query_ids[i]]
-        cosine = (data[found] * asked[i]).sum(1) / (lengths[found] * query_lengths[i])
-        for j in np.lexsort((ids[found], -cosine))[:neighbours]:
-            yield int(query_ids[i]), int(ids[found[j]]), float(cosine[j])
+class VectorBlock:
+    """Vectors of one length with their ids, ready to be searched."""
+
+    def __init__(self, ids: np.ndarray, data: np.ndarray):
+        self.ids, self.data = ids, scaled(data)
+        self.norms = np.sqrt((self.data * self.data).sum(1))
+        self.lines = np.random.default_rng(SEED).standard_normal((data.shape[1], LINES))
+        self.index = SortedLines(self.data / self.norms[:, None], self.lines)
+
+    def nearest(self, query_ids: np.ndarray, asked: np.ndarray, neighbours: int) -> Iterator[tuple[int, int, float]]:
+        """The best of the block for each query: its id, the vector's id and their cosine."""
+        asked = scaled(asked)
+        norms = np.sqrt((asked * asked).sum(1))
+        least = neighbours + 1 + int(ENOUGH * len(self.ids))
+        for i, found in enumerate(self.index.candidates(asked / norms[:, None] @ self.lines, least)):
+            found = found[self.ids[found] != query_ids[i]]
+            cosine = (self.data[found] * asked[i]).sum(1) / (self.norms[found] * norms[i])
+            for j in np.lexsort((self.ids[found], -cosine))[:neighbours]:
+                yield int(query_ids[i]), int(self.ids[found[j]]), float(cosine[j])
+
+
+def ids_and_matrix(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns vec_id and vector, whose vectors have one length."""
+    rows = pa.Table.from_batches(parts)
+    return rows.column("vec_id").to_numpy(), rows.column("vector").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -96,42 +109,44 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
     Returns query_id, rank from 1, vec_id and score, ties to the smaller vec_id.
     Vectors that are null or zero, or hold nulls or values that aren't finite, take
     no part, nor do rows without an id. Of rows that repeat one, the smallest vector
-    counts. All vectors must have one length.
+    counts. Vectors are compared with those of their own length only.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.filter(F.col("vec_id").isNotNull() & sound & F.exists("embedding", lambda x: x != 0))
     rows = usable.select("vec_id", numbers.alias("vector"), is_query.alias("asks")).groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
-    n, asking = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("asks").cast("long")), F.lit(0))).first()
-    blocks, query_blocks = max(1, -(-n // BLOCK)), max(1, -(-asking // BLOCK))
-    deal = lambda m: F.pmod(F.xxhash64("vec_id"), F.lit(m))
-    every = lambda m: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))
-    data = rows.select(deal(blocks).alias("i"), every(query_blocks).alias("j"), F.lit(False).alias("asks"), "vec_id", "vector")
-    queries = rows.filter("asks").select(every(blocks).alias("i"), deal(query_blocks).alias("j"), "asks", "vec_id", "vector")
-    met = data.unionByName(queries).repartition("i", "j").sortWithinPartitions("i", "j")
+    blocks = max(1, -(-rows.count() // BLOCK))
+    dealt = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    columns = [F.size("vector").alias("length"), "vec_id", "vector"]
+    data = rows.select(dealt.alias("block"), F.lit(False).alias("asks"), *columns)
+    queries = rows.filter("asks").select(every.alias("block"), "asks", *columns)
+    # A block's vectors come before the queries.
+    met = data.unionByName(queries).repartition("length", "block").sortWithinPartitions("length", "block", "asks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def best(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            t = pa.Table.from_batches(parts)
-            asks = t.column("asks").to_numpy()
-            ids, matrix = t.column("vec_id").to_numpy(), t.column("vector").combine_chunks().flatten().to_numpy().reshape(len(t), -1)
-            found = list(search_block((ids[~asks], matrix[~asks]), (ids[asks], matrix[asks]), neighbours)) if asks.any() and not asks.all() else []
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
-
-        key, parts = None, []
+        key, parts, block = None, [], None
         for batch in batches:
-            keys = np.stack([batch.column("i").to_numpy(), batch.column("j").to_numpy()])
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "block", "asks")])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 if a == b:
                     continue
-                if parts and tuple(keys[:, a]) != key:
-                    yield best(parts)
-                    parts = []
-                key = tuple(keys[:, a])
-                parts.append(batch.slice(a, b - a))
-        if parts:
-            yield best(parts)
+                *at, asks = keys[:, a].tolist()
+                if at != key:
+                    key, parts, block = at, [], None
+                if not asks:
+                    parts.append(batch.slice(a, b - a))
+                    continue
+                if parts:
+                    block, parts = VectorBlock(*ids_and_matrix(parts)), []
+                for start in range(a, b, QUERIES) if block else ():
+                    asked = ids_and_matrix([batch.slice(start, min(QUERIES, b - start))])
+                    found = list(block.nearest(*asked, neighbours))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                        names=["query_id", "vec_id", "score"],
+                    )
 
     found = map_batches(met, search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))

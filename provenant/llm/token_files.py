@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from provenant.llm.texts import map_batches, slices, table
 from provenant.llm.vocabularies import TextEncoder, load, shipped, tokenizer_path
 from provenant.runtime import materialize, run_dir
+from provenant.sources.folder import open_store
 
 #: The id appended to each document by default.
 END_ID = 1
@@ -61,7 +62,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
         encode, end = TextEncoder(text.value, width), end_id.to_bytes(width, "little")
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         n_docs = n_null = position = 0
         with (
@@ -101,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     index = spark.read.parquet(f"{folder}/index")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         mapped = isinstance(store, fs.LocalFileSystem)
         for row in (r for b in batches for r in b.to_pylist()):
             ids, offsets, keys = (

@@ -18,12 +18,12 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.llm.texts import map_batches, table
 from provenant.runtime import materialize, run_dir
+from provenant.sources.folder import open_store
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -80,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, n = f"pages-{uuid.uuid4().hex}.warc.gz", 0
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
             for batch in batches:
@@ -119,7 +119,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     names = ["page_id", "record_type", "payload_digest", "refers_to", "payload"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
         for name in (n for b in batches for n in b.column("name").to_pylist()):
             rows, held = [], 0

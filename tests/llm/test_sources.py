@@ -193,6 +193,13 @@ def test_few_vectors(spark):
 def test_cosines_of_very_large_and_small_vectors():
     data = np.array([[3.0, 4.0], [4.0, 3.0], [-1.0, 2.0]])
     ids = np.arange(3)
-    want = sorted(nearest_vectors.search_block((ids, data), (ids, data), 2))
+    want = sorted(nearest_vectors.VectorBlock(ids, data).nearest(ids, data, 2))
     for size in (2.0**660, 2.0**-660):
-        assert sorted(nearest_vectors.search_block((ids, data * size), (ids, data), 2)) == want
+        assert sorted(nearest_vectors.VectorBlock(ids, data * size).nearest(ids, data, 2)) == want
+
+
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0, 0.1, 0.0]), (4, [0.0, 1.0]), (5, [2.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest(frame, F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for group in ((0, 1, 4), (2, 3)) for a in group for b in group if a != b}
