@@ -51,18 +51,24 @@ def plain_records(spark: SparkSession, root: str, dialects: tuple[str, ...] = CD
 
 def records(spark: SparkSession, root: str, dialects: tuple[str, ...] = CDM_DIALECTS_ORDER) -> DataFrame:
     """Decoded, classified and judged CDM records, written once and read back."""
-    return materialize(cdm_rules.line_faults(plain_records(spark, root, dialects)), f"{run_dir(spark, 'cdm_records')}/records")
+    judged = cdm_rules.line_faults(_of_one_dialect(plain_records(spark, root, dialects), dialects))
+    return _of_one_dialect(materialize(judged, f"{run_dir(spark, 'cdm_records')}/records"), dialects)
+
+
+def _of_one_dialect(recs: DataFrame, dialects: tuple[str, ...]) -> DataFrame:
+    """``recs`` with a lone dialect as a constant, from which Catalyst sees that the branches of the others are empty."""
+    return recs.withColumn("dialect", F.lit(dialects[0])) if len(dialects) == 1 else recs
 
 
 def _events(recs: DataFrame) -> DataFrame:
     return recs.filter(F.col("variant") == cdm.EVENT)
 
 
-def _stage(run: str) -> cdm_rules.Stage:
+def _stage(run: str, dialects: tuple[str, ...] = CDM_DIALECTS_ORDER) -> cdm_rules.Stage:
     """Store each intermediate frame under ``run`` and continue from the stored copy."""
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, f"{run}/{name}")
+        return _of_one_dialect(materialize(df, f"{run}/{name}"), dialects)
 
     return keep
 
@@ -84,7 +90,7 @@ def _resolve(
     recs = records(spark, root, dialects)
     if whole_capture:
         recs = recs.withColumn("file_idx", F.lit(0))
-    judged, edges = cdm_rules.resolve(recs, _stage(run))
+    judged, edges = cdm_rules.resolve(recs, _stage(run, dialects))
     return materialize(judged, f"{run}/judged"), materialize(edges, f"{run}/edges")
 
 
