@@ -72,25 +72,38 @@ def running_start(rows: DataFrame, by: list[str], bucket: str, order: list, size
     return joined.withColumn("start", F.col("ahead") + F.col("within")).drop("within", "ahead", *(f"at_{k}" for k in keys))
 
 
-def schedule(targets: DataFrame, total: int) -> tuple[DataFrame, float]:
-    """The slots of the mix: source, nth (from 0, by source) and slot; and the words of one.
+def slot_width(total: int) -> float:
+    """Words of a slot in a mix of ``total`` words."""
+    # A power of two, so that multiples of the width are exact.
+    return max(total, 1) / (1 << max(math.ceil(math.log2(LEAST_SLOTS)), math.ceil(math.log2(max(total, 1) / SLOT_WORDS))))
+
+
+def source_runs(targets: DataFrame, width: float) -> tuple[DataFrame, int]:
+    """The run of numbers that each source is dealt: source, first and past, the one after its last; and the bits of a number.
 
     The last slot of a source may stay empty in part, so that none loses words to
     rounding, however small it is.
     """
-    # A power of two, so that multiples of the width are exact.
-    width = max(total, 1) / (1 << max(math.ceil(math.log2(LEAST_SLOTS)), math.ceil(math.log2(max(total, 1) / SLOT_WORDS))))
     needed = targets.filter("target > 0").select("source", (F.floor(F.col("target") / width) + 1).alias("slots"))
     bits = max(1, (needed.agg(F.sum("slots")).first()[0] or 0).bit_length())
     upto = F.sum("slots").over(Window.orderBy(F.col("source").asc_nulls_last()))
-    shares = needed.select("source", (upto - F.col("slots")).alias("first"), upto.alias("end"))
-    # A source's points in parts, so that many tasks share them.
-    parts = shares.withColumn("part", F.explode(F.expr(f"sequence(first, end - 1, {RUN_ROWS}L)"))).repartition("source", "part")
-    points = parts.select("source", F.explode(F.expr(f"sequence(part, least(part + {RUN_ROWS}L, end) - 1)")).alias("point"))
-    slot = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
-    numbered = points.select("source", slot.alias("slot"), F.lit(1).cast("long").alias("one")).withColumn("stretch", F.expr(f"slot div {RUN_ROWS}"))
-    ranked = running_start(numbered, ["source"], "stretch", ["slot"], "one")
-    return ranked.select("source", F.col("start").alias("nth"), "slot"), width
+    return needed.select("source", (upto - F.col("slots")).alias("first"), upto.alias("past")), bits
+
+
+def nth_slot(bits: int) -> Column:
+    """The ``nth`` smallest (from 0) of the numbers from ``first`` to before ``past`` with their ``bits`` bits reversed.
+
+    A slot's bits are found from the highest on, a number's from the lowest: slots with a
+    0 there come before those with a 1, and a division counts them. So no list of
+    slots is needed, which would grow with the corpus.
+    """
+    step = "shiftleft(2L, k)"
+    zeros = f"((past - 1 - s.low + {step}) div {step} - (first - 1 - s.low + {step}) div {step})"
+    return F.expr(
+        f"aggregate(sequence(0, {bits - 1}), named_struct('slot', 0L, 'low', 0L, 'ahead', nth), (s, k) -> CASE "
+        f"WHEN s.ahead < {zeros} THEN named_struct('slot', 2 * s.slot, 'low', s.low, 'ahead', s.ahead) "
+        f"ELSE named_struct('slot', 2 * s.slot + 1, 'low', s.low + shiftleft(1L, k), 'ahead', s.ahead - {zeros}) END, s -> s.slot)"
+    )
 
 
 def mix(docs: DataFrame, folder: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +124,8 @@ def mix(docs: DataFrame, folder: str, keep: tuple[str, ...] = ()) -> tuple[DataF
     known = targets.withColumnRenamed("source", "of")
     placed = materialize(laid.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of"), f"{folder}/placed")
 
-    slots, width = schedule(targets, total)
+    width = slot_width(total)
+    runs, bits = source_runs(targets, width)
     # A block's words run from one whole multiple of the width to the next, and stop at the source's target.
     edge = lambda n: F.floor(n * width).cast("long")
     again = placed.filter("size > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1))))
@@ -120,8 +134,7 @@ def mix(docs: DataFrame, folder: str, keep: tuple[str, ...] = ()) -> tuple[DataF
         "nth", F.explode(F.sequence(F.greatest(F.floor(F.col("from") / width) - 1, F.lit(0)), F.floor(F.col("to") / width) + 1))
     )
     cut = blocks.withColumn("low", F.greatest("from", edge(F.col("nth")))).withColumn("high", F.least("to", edge(F.col("nth") + 1))).filter("high > low")
-    slots = slots.select(F.col("source").alias("of"), F.col("nth").alias("n"), "slot")
-    pieces = cut.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("nth") == F.col("n")))
+    pieces = cut.join(runs.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumn("slot", nth_slot(bits))
     return placed, pieces.select(*keep, "doc_id", "text_hash", "source", "start", "slot", (F.col("low") - F.col("from")).alias("first_word"), (F.col("high") - F.col("low")).alias("words"))
 
 

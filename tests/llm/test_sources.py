@@ -87,6 +87,21 @@ def test_small_sources_get_their_targets_beside_large_ones(spark):
     assert pieces.groupBy("slot").agg(F.count_distinct("source").alias("n")).filter("n > 1").count() == 0
 
 
+def test_slots_are_the_points_of_a_run_in_order(spark):
+    runs = [(0, 1), (0, 37), (5, 6), (13, 64), (31, 100), (64, 128)]
+    rows = [(first, past, nth) for first, past in runs for nth in range(past - first)]
+    found = spark.createDataFrame(rows, "first long, past long, nth long").select("first", "past", source_mixing.nth_slot(7).alias("slot")).collect()
+    want = [(first, past, slot) for first, past in runs for slot in sorted(int(f"{p:07b}"[::-1], 2) for p in range(first, past))]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_no_table_of_slots_is_broadcast(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "'a' as source", "repeat('w ', 100) as text")
+    _, pieces = source_mixing.mix(docs, run_dir(spark, "test-mix"))
+    plan = pieces._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "sequence(first" not in plan
+
+
 def test_mixed_documents_come_in_order_of_their_slots(spark, tmp_path):
     rows = [(i, "abc"[i % 3], "w " * (i % 40)) for i in range(600)] + [(None, "c", "w w w")] * 50
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
