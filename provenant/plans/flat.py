@@ -71,9 +71,10 @@ def slim(judged: DataFrame) -> DataFrame:
 def stored_judged(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, job: str = "flat") -> DataFrame:
     """The judged lines written once to the work folder and read back.
 
-    Jobs with several branches (edges, rejects, counters) start from this
-    stored table, so the JSON is parsed once and each branch filters a plain
-    ``outcome`` column instead of re-deriving the rule expressions.
+    Jobs start from this stored table, so the JSON is parsed once and each
+    branch (edges, rejects, counters) filters a plain ``outcome`` column. A
+    filter on lines judged in the same plan would be pushed down to them, and
+    derive every rule, and the JSON below it, once per use in its condition.
     """
     return materialize(slim(judged_lines(spark, root, dialects)), f"{run_dir(spark, job)}/judged")
 
@@ -99,7 +100,7 @@ def write_edges_and_rejects(judged: DataFrame, run: str) -> tuple[DataFrame, Dat
 
 
 def flat_edges(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT) -> DataFrame:
-    return edges_of(judged_lines(spark, root, dialects))
+    return edges_of(stored_judged(spark, root, dialects))
 
 
 # --- sysdig ----------------------------------------------------------------
@@ -115,7 +116,7 @@ def classify_sysdig_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _edges_of_kind(spark, root, dialect, kinds, cols, event_types=None) -> DataFrame:
-    e = judged_lines(spark, root, (dialect,)).filter((F.col("outcome") == EDGE) & F.col("content").isin(*kinds))
+    e = stored_judged(spark, root, (dialect,)).filter((F.col("outcome") == EDGE) & F.col("content").isin(*kinds))
     if event_types is not None:
         e = e.filter(F.col("event_type").isin(*event_types))
     return e.select(*cols)
@@ -134,7 +135,8 @@ def sysdig_net_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rejects_job(spark: SparkSession, root: str, dialect: str) -> DataFrame:
-    rejects = materialize(rejects_of(judged_lines(spark, root, (dialect,))), f"{run_dir(spark, dialect + '_rejects')}/rejects")
+    judged = stored_judged(spark, root, (dialect,), f"{dialect}_rejects")
+    rejects = materialize(rejects_of(judged), f"{run_dir(spark, dialect + '_rejects')}/rejects")
     return rejects.select("line_id", "seq", "severity", "reason", "line")
 
 

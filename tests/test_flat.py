@@ -110,3 +110,25 @@ def test_flat_packs_cover_every_edge_once(spark, root):
     edges = flat.flat_edges(spark, root).select("line_id").collect()
     assert sorted(ids) == sorted(r[0] for r in edges)
     assert packs.filter(F.col("n_logs") != F.size("edge_ids")).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    flat.flat_edges, flat.edge_counts_by_split_and_kind, flat.sysdig_time_window_counts, flat.flat_edge_counts_by_host,
+    flat.flat_process_vertices, flat.flat_file_vertices, flat.flat_socket_pairs, flat.sysdig_process_edges, flat.sysdig_file_edges,
+])
+def test_edges_are_read_from_stored_judgements(spark, root, job):
+    files = job(spark, root).inputFiles()
+    assert files and all("/judged/" in f for f in files)
+
+
+@pytest.mark.parametrize("job, table", [(flat.sysdig_rejects, "rejects"), (flat.etw_rejects, "rejects"), (flat.split_flat_edges_by_time, "edges")])
+def test_tables_are_written_from_stored_judgements(spark, root, monkeypatch, job, table):
+    read, write = {}, flat.materialize
+
+    def noted(df, path, **options):
+        read[path.rsplit("/", 1)[1]] = df.inputFiles()
+        return write(df, path, **options)
+
+    monkeypatch.setattr(flat, "materialize", noted)
+    job(spark, root)
+    assert read[table] and all("/judged/" in f for f in read[table])
