@@ -134,3 +134,7 @@ def test_ids_follow_the_entity_uuids(resolved):
     assert (load["proc_pid"], load["proc_ts"]) == (1970134696, 2197977722842856105)
     assert load["file_id"] == -1208034945405665598
     assert load["host_id"] == -8915907537294502571
+
+
+def test_event_kinds_are_read_from_stored_records(spark, root):
+    assert all("/records/" in f for f in cdm.classify_cdm_events(spark, root).inputFiles())
