@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.operators import bursts, comparison, etw, peers, reduction, runs, summaries
-from provenant.operators.edges import EDGE, FILE_READ, FILE_WRITE, NET_CONNECT, uniform
+from provenant.operators.edges import FILE_READ, FILE_WRITE, NET_CONNECT, uniform
 from provenant.plans import cdm, flat
 from provenant.runtime import materialize, run_dir
 from provenant.sources.lines import dialect_lines
@@ -57,8 +57,8 @@ def reduce_repeated_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def etw_process_runs(spark: SparkSession, root: str) -> DataFrame:
     """Every run of a Windows process: who started it, how long it lasted, and what it used."""
-    records = etw.records(dialect_lines(spark, root, ("etw",)))
-    acts = flat.judged_lines(spark, root, ("etw",)).filter((F.col("outcome") == EDGE) & F.col("content").isin(FILE_READ, FILE_WRITE, NET_CONNECT))
+    records = materialize(etw.records(dialect_lines(spark, root, ("etw",))), f"{run_dir(spark, 'etw_runs')}/records")
+    acts = flat.flat_edges(spark, root, ("etw",)).filter(F.col("content").isin(FILE_READ, FILE_WRITE, NET_CONNECT))
     return runs.process_runs(records, acts)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import write_captures
-from provenant.plans import flat
+from provenant.plans import analysis, flat
 
 # All log records below are made up for the tests.
 SYSDIG = [
@@ -132,3 +132,7 @@ def test_tables_are_written_from_stored_judgements(spark, root, monkeypatch, job
     monkeypatch.setattr(flat, "materialize", noted)
     job(spark, root)
     assert read[table] and all("/judged/" in f for f in read[table])
+
+
+def test_runs_of_processes_are_read_from_stored_records(spark, root):
+    assert not any("_lines.parquet" in f and "etw" in f for f in analysis.etw_process_runs(spark, root).inputFiles())
