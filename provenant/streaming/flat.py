@@ -25,7 +25,9 @@ NUMBERED_LINES_DDL = (
 
 def normalize_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Judge one micro-batch of numbered lines and write its edges and rejects."""
-    judged = materialize(flat.slim(flat.judge(batch)), f"{out}/judged/batch_id={batch_id}")
+    # A batch is often a single file, which a single task reads: its lines are dealt out to be judged.
+    dealt = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "capture", "seq")
+    judged = materialize(flat.slim(flat.judge(dealt)), f"{out}/judged/batch_id={batch_id}")
     flat.edges_of(judged).write.mode("overwrite").parquet(f"{out}/edges/batch_id={batch_id}")
     flat.rejects_of(judged).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(
         f"{out}/rejects/batch_id={batch_id}"
