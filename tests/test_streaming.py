@@ -9,7 +9,7 @@ from builders import write_captures
 from test_cdm import LINES as CDM_LINES
 from test_flat import ETW, SYSDIG, ODD_SYSDIG
 from provenant.plans import cdm, flat
-from provenant.sources.lines import read_table
+from provenant.sources.lines import LINE_COLUMNS, dialect_lines, read_table
 from provenant.streaming import captures as capture_stream
 from provenant.streaming import flat as flat_stream
 
@@ -62,3 +62,10 @@ def test_capture_stream_holds_early_files_and_equals_batch(spark, root, tmp_path
     for r in batch:
         per_capture[r["capture"]] = per_capture.get(r["capture"], 0) + 1
     assert logs == per_capture
+
+
+def test_lines_of_one_file_are_judged_by_many_tasks(spark, root, tmp_path):
+    lines = dialect_lines(spark, root, flat.FLAT).select(*LINE_COLUMNS).coalesce(1)
+    flat_stream.normalize_batch(lines, 0, str(tmp_path))
+    # A task for each of the two dialects would write two files.
+    assert len(list(tmp_path.glob("judged/batch_id=0/part-*"))) > 2
