@@ -113,8 +113,10 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
     pid_int = parse_int(F.col("pid_text"))
     start_parent = parse_int(F.col("parent_id"))
     stop_child = parse_int(F.substring_index(F.col("parent_id"), ",", 1))
-    sip, dip = ipv4_struct("saddr"), ipv4_struct("daddr")
-    sport, dport = grouped_port("sport"), grouped_port("dport")
+    # Read once per line, as the checks and the edge both use them.
+    read = {"sip": ipv4_struct("saddr"), "dip": ipv4_struct("daddr"), "sport_no": grouped_port("sport"), "dport_no": grouped_port("dport")}
+    r = r.withColumns({c: F.when(is_net, value) for c, value in read.items()})
+    sip, dip, sport, dport = map(F.col, read)
     fault = first_fault(
         [
             (~F.col("is_object"), DROP, "not a JSON object"),
@@ -170,9 +172,9 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
         F.when(is_start | is_stop, F.col("command_line")).alias("child_cmdline"),
         F.when(is_file, name_uuid_lsb("file_name")).alias("file_id"),
         F.when(is_file, F.col("file_name")).alias("file_path"),
-        F.when(is_net, sip).alias("sip"),
-        F.when(is_net, dip).alias("dip"),
-        F.when(is_net, sport).alias("sport"),
-        F.when(is_net, dport).alias("dport"),
+        "sip",
+        "dip",
+        sport.alias("sport"),
+        dport.alias("dport"),
         F.when(is_net, F.col("direction")).alias("direction"),
     )

@@ -141,7 +141,9 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
     is_file = content.isin(FILE_READ, FILE_WRITE)
     is_net = content == NET_CONNECT
     fd = F.col("fd_name")
-    pair = _socket_pair(fd)
+    # Read once per line, as the checks and the edge both use it.
+    r = r.withColumn("pair", F.when(is_net, _socket_pair(fd)))
+    pair = F.col("pair")
     fault = first_fault(
         [
             (~F.col("is_object"), DROP, "not a JSON object"),
@@ -159,7 +161,7 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
             ((is_file | is_net) & missing("evt_time"), ERROR, "missing evt.time"),
         ]
     )
-    r = r.withColumn("fault", fault).withColumn("pair", pair)
+    r = r.withColumn("fault", fault)
     outcome = (
         F.when(F.col("fault").isNotNull(), F.col("fault.severity"))
         .when(content.isNull(), F.lit(UNMAPPED))
