@@ -27,7 +27,7 @@ from provenant.operators.edges import (
     uniform,
 )
 from provenant.runtime import materialize, run_dir
-from provenant.sources.lines import dialect_lines
+from provenant.sources.lines import dealt_out, dialect_lines
 
 FLAT = ("sysdig", "etw")
 ACTOR = ["proc_pid", "proc_ts", "proc_name", "proc_cmdline"]
@@ -58,7 +58,7 @@ def judged_lines(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLA
     given = {"host": host} if host else {}
     out = None
     for d in dialects:
-        j = _NORMALIZERS[d](dialect_lines(spark, root, (d,)), **given)
+        j = _NORMALIZERS[d](dealt_out(dialect_lines(spark, root, (d,))), **given)
         out = j if out is None else out.unionByName(j)
     return out
 

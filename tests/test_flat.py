@@ -136,3 +136,15 @@ def test_tables_are_written_from_stored_judgements(spark, root, monkeypatch, job
 
 def test_runs_of_processes_are_read_from_stored_records(spark, root):
     assert not any("_lines.parquet" in f and "etw" in f for f in analysis.etw_process_runs(spark, root).inputFiles())
+
+
+def test_lines_of_one_table_file_are_judged_by_many_tasks(spark, root, tmp_path):
+    for table in ("capture_files", "sysdig_lines"):
+        spark.read.parquet(f"{root}/{table}.parquet").coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        assert len(flat.stored_judged(spark, str(tmp_path), ("sysdig",)).inputFiles()) > 2
+    finally:
+        spark.conf.set(merged, before)
