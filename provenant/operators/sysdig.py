@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from provenant.functions.jsonlines import struct_of, text, with_decoded
-from provenant.functions.keys import constant_host_lsb, name_uuid_keys
+from provenant.functions.keys import constant_host_lsb, with_name_keys
 from provenant.functions.parse import digits_address_number, parse_int
 from provenant.operators.edges import (
     DROP,
@@ -94,25 +94,34 @@ def classify(recs: DataFrame) -> DataFrame:
     return recs.withColumn("content", content).withColumn("direction", direction)
 
 
-def _socket_pair(f: Column) -> Column:
-    """Endpoints of ``src:port->dst:port`` as lossy numbers; null when unparsable."""
-    colon = F.instr(f, ":")
-    dash = F.instr(f, "-")
-    gt = F.instr(f, ">")
-    src = F.substring_index(f, ":", 1)
-    sport_len = dash - colon - 1
-    sport_text = F.when(sport_len >= 0, f.substr(colon + 1, sport_len))
-    rest = f.substr(gt + 1, F.length(f))
-    rcolon = F.instr(rest, ":")
-    dst = F.when(rcolon > 0, rest.substr(F.lit(1), rcolon - 1))
-    dport_text = F.when(rcolon > 0, rest.substr(rcolon + 1, F.length(rest)))
-    sip, dip = digits_address_number(src), digits_address_number(dst)
-    sport, dport = parse_int(sport_text), parse_int(dport_text)
-    ok = sip.isNotNull() & dip.isNotNull() & sport.isNotNull() & dport.isNotNull()
-    return F.when(
-        ok,
-        F.struct(sip.alias("sip"), sport.alias("sport"), dip.alias("dip"), dport.alias("dport")),
-    )
+def _with_socket_pair(r: DataFrame, is_net: Column) -> DataFrame:
+    """``pair``: the endpoints ``src:port->dst:port`` of network calls as lossy numbers; null when unparsable.
+
+    Each step is a column, so that the steps after it don't evaluate it again.
+    """
+    ends, rest = F.col("ends"), F.col("rest")
+    colon, dash, rcolon = F.col("colon"), F.col("dash"), F.col("rcolon")
+    r = r.withColumn("ends", F.when(is_net, F.col("fd_name")))
+    r = r.withColumns({
+        "colon": F.instr(ends, ":"),
+        "dash": F.instr(ends, "-"),
+        "rest": ends.substr(F.instr(ends, ">") + 1, F.length(ends)),
+    })
+    r = r.withColumn("rcolon", F.instr(rest, ":"))
+    r = r.withColumns({
+        "src": F.substring_index(ends, ":", 1),
+        "sport_text": F.when(dash - colon - 1 >= 0, ends.substr(colon + 1, dash - colon - 1)),
+        "dst": F.when(rcolon > 0, rest.substr(F.lit(1), rcolon - 1)),
+        "dport_text": F.when(rcolon > 0, rest.substr(rcolon + 1, F.length(rest))),
+    })
+    read = {
+        "sip": digits_address_number(F.col("src")),
+        "sport": parse_int(F.col("sport_text")),
+        "dip": digits_address_number(F.col("dst")),
+        "dport": parse_int(F.col("dport_text")),
+    }
+    ok = F.col("sip").isNotNull() & F.col("dip").isNotNull() & F.col("sport").isNotNull() & F.col("dport").isNotNull()
+    return r.withColumns(read).withColumn("pair", F.when(ok, F.struct(*read)))
 
 
 def missing(name: str) -> Column:
@@ -142,7 +151,7 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
     is_net = content == NET_CONNECT
     fd = F.col("fd_name")
     # Read once per line, as the checks and the edge both use it.
-    r = r.withColumn("pair", F.when(is_net, _socket_pair(fd)))
+    r = _with_socket_pair(r, is_net)
     pair = F.col("pair")
     fault = first_fault(
         [
@@ -168,13 +177,13 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
         .otherwise(F.lit(EDGE))
     )
     actor_cmd = F.when(is_proc, F.col("proc_pcmdline")).otherwise(F.col("proc_cmdline"))
-    r = r.withColumn("outcome", outcome).withColumn("actor_cmd", actor_cmd)
-    r = r.select(
-        "*",
-        name_uuid_keys("actor_cmd").alias("actor_key"),
-        F.when(is_proc, name_uuid_keys("proc_cmdline")).alias("child_key"),
-        F.when(is_file, name_uuid_keys("fd_name")).alias("file_key"),
-    )
+    r = r.withColumns({
+        "outcome": outcome,
+        "actor": actor_cmd,
+        "child": F.when(is_proc, F.col("proc_cmdline")),
+        "file": F.when(is_file, fd),
+    })
+    r = with_name_keys(r, "actor", "child", "file")
     return r.select(
         "line_id", "capture", "dialect", "file_idx", "seq", "line", "outcome",
         F.col("fault.reason").alias("reason"),
@@ -184,16 +193,16 @@ def normalize(lines: DataFrame, host: str = HOST_ADDRESS) -> DataFrame:
         "content",
         F.col("evt_time").alias("ts"),
         F.col("evt_time").alias("src_ts"),
-        F.col("actor_key.hash32").alias("proc_pid"),
-        F.col("actor_key.lsb").alias("proc_ts"),
+        F.col("actor_hash32").alias("proc_pid"),
+        F.col("actor_lsb").alias("proc_ts"),
         F.when(is_proc, F.col("proc_pname")).otherwise(F.col("proc_name")).alias("proc_name"),
-        F.col("actor_cmd").alias("proc_cmdline"),
-        F.col("child_key.hash32").alias("child_pid"),
-        F.col("child_key.lsb").alias("child_ts"),
+        F.col("actor").alias("proc_cmdline"),
+        F.col("child_hash32").alias("child_pid"),
+        F.col("child_lsb").alias("child_ts"),
         F.when(is_proc, F.col("proc_name")).alias("child_name"),
-        F.when(is_proc, F.col("proc_cmdline")).alias("child_cmdline"),
-        F.col("file_key.lsb").alias("file_id"),
-        F.when(is_file, fd).alias("file_path"),
+        F.col("child").alias("child_cmdline"),
+        F.col("file_lsb").alias("file_id"),
+        F.col("file").alias("file_path"),
         F.when(is_net, _address(F.col("pair.sip"))).alias("sip"),
         F.when(is_net, _address(F.col("pair.dip"))).alias("dip"),
         F.when(is_net, F.col("pair.sport")).alias("sport"),

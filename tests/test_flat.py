@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import write_captures
+from provenant.operators import sysdig
 from provenant.plans import analysis, flat
 
 # All log records below are made up for the tests.
@@ -148,3 +149,12 @@ def test_lines_of_one_table_file_are_judged_by_many_tasks(spark, root, tmp_path)
         assert len(flat.stored_judged(spark, str(tmp_path), ("sysdig",)).inputFiles()) > 2
     finally:
         spark.conf.set(merged, before)
+
+
+def test_sysdig_rules_evaluate_each_step_once(spark):
+    lines = spark.range(1).selectExpr(
+        "id AS line_id", "'c' AS capture", "'sysdig' AS dialect", "0 AS file_idx", "id AS seq", "string(id) AS line")
+    plan = sysdig.normalize(lines)._jdf.queryExecution().optimizedPlan().toString()
+    # One digest each for the actor, the child and the file; four searches in the address pair, and the rules' own.
+    assert plan.count("md5(") == 3
+    assert plan.count("instr(") <= 8

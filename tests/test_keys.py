@@ -2,7 +2,7 @@
 
 import pytest
 
-from provenant.functions.keys import name_uuid_keys, uuid_low64
+from provenant.functions.keys import name_uuid_keys, uuid_low64, with_name_keys
 
 # (input, msb, lsb, low32, hash32) as java.util.UUID.nameUUIDFromBytes gives them.
 VECTORS = [
@@ -57,3 +57,9 @@ def test_cdm_host_id_is_low_64_bits_unhashed(spark):
     )
     got = [r[0] for r in df.select(uuid_low64("s")).collect()]
     assert got == [-8915907537294502571, None, None]
+
+
+def test_keys_as_columns_equal_those_of_the_struct(spark):
+    df = spark.createDataFrame([("bash",), ("",), (None,), ("caf\u00e9 -l",)], "s string")
+    for r in with_name_keys(df.withColumn("k", name_uuid_keys("s")), "s").collect():
+        assert (r["s_lsb"], r["s_hash32"]) == (r["k"]["lsb"], r["k"]["hash32"])
