@@ -32,3 +32,9 @@ def test_ipv4_struct_rules(spark):
 def test_sysdig_address_number_is_lossy(spark):
     got = _one(spark, digits_address_number, ["10.0.0.1", "203.100.113.200", "1.11.1.1", "11.1.1.1", "::1", ""])
     assert got == [10001, 100113200, 11111, 11111, None, None]
+
+
+def test_ipv4_struct_splits_the_address_once(spark):
+    read = spark.range(1).selectExpr("string(id) AS v").select(ipv4_struct("v").alias("ip"))
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") + plan.count("split_part(") + plan.count("splitsql(") == 1
