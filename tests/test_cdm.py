@@ -138,3 +138,15 @@ def test_ids_follow_the_entity_uuids(resolved):
 
 def test_event_kinds_are_read_from_stored_records(spark, root):
     assert all("/records/" in f for f in cdm.classify_cdm_events(spark, root).inputFiles())
+
+
+def test_lines_of_one_table_file_are_decoded_by_many_tasks(spark, root, tmp_path):
+    for table in ("capture_files", "cdm_lines"):
+        spark.read.parquet(f"{root}/{table}.parquet").coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        assert len(cdm.records(spark, str(tmp_path)).inputFiles()) > 2
+    finally:
+        spark.conf.set(merged, before)
