@@ -68,15 +68,21 @@ def slim(judged: DataFrame) -> DataFrame:
     return judged.withColumn("line", F.when(F.col("outcome").isin(DROP, ERROR), F.col("line")))
 
 
-def stored_judged(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, job: str = "flat") -> DataFrame:
+def stored_judged(
+    spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, job: str = "flat", columns: list[str] | None = None
+) -> DataFrame:
     """The judged lines written once to the work folder and read back.
 
+    With ``columns``, only the outcome and these are worked out and stored.
+
     Jobs start from this stored table, so the JSON is parsed once and each
     branch (edges, rejects, counters) filters a plain ``outcome`` column. A
     filter on lines judged in the same plan would be pushed down to them, and
     derive every rule, and the JSON below it, once per use in its condition.
     """
-    return materialize(slim(judged_lines(spark, root, dialects)), f"{run_dir(spark, job)}/judged")
+    judged = slim(judged_lines(spark, root, dialects))
+    wanted = judged if columns is None else judged.select(*dict.fromkeys(["outcome", *columns]))
+    return materialize(wanted, f"{run_dir(spark, job)}/judged")
 
 
 def edges_of(judged: DataFrame) -> DataFrame:
@@ -99,8 +105,12 @@ def write_edges_and_rejects(judged: DataFrame, run: str) -> tuple[DataFrame, Dat
     return edges, rejects
 
 
-def flat_edges(spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT) -> DataFrame:
-    return edges_of(stored_judged(spark, root, dialects))
+def flat_edges(
+    spark: SparkSession, root: str, dialects: tuple[str, ...] = FLAT, columns: list[str] | None = None
+) -> DataFrame:
+    """The edges of the given flat dialects, with all columns or those of ``columns``."""
+    edges = edges_of(stored_judged(spark, root, dialects, columns=columns))
+    return edges if columns is None else edges.select(*columns)
 
 
 # --- sysdig ----------------------------------------------------------------
@@ -161,7 +171,7 @@ def split_flat_edges_by_time(spark: SparkSession, root: str, cutoff: int = summa
 
 
 def edge_counts_by_split_and_kind(spark: SparkSession, root: str, cutoff: int = summaries.DEFAULT_CUTOFF) -> DataFrame:
-    labelled = summaries.split_by_time(flat_edges(spark, root, ("sysdig",)), cutoff)
+    labelled = summaries.split_by_time(flat_edges(spark, root, ("sysdig",), ["ts", "content"]), cutoff)
     return summaries.counts_by_split_and_kind(labelled)
 
 
@@ -209,7 +219,7 @@ def normalize_etw_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_edge_counts_by_host(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.counts_by_host(flat_edges(spark, root))
+    return summaries.counts_by_host(flat_edges(spark, root, columns=["host_id", "content", "direction", "ts"]))
 
 
 def flat_file_vertices(spark: SparkSession, root: str) -> DataFrame:
@@ -217,11 +227,12 @@ def flat_file_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_process_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.process_vertices(flat_edges(spark, root))
+    columns = ["host_id", "content", "proc_pid", "proc_ts", "proc_name", "child_pid", "child_ts", "child_name"]
+    return summaries.process_vertices(flat_edges(spark, root, columns=columns))
 
 
 def flat_socket_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.socket_pairs(flat_edges(spark, root))
+    return summaries.socket_pairs(flat_edges(spark, root, columns=["content", "ts", "proc_pid", "proc_ts", *summaries.SOCKET_KEY]))
 
 
 def flat_reject_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from builders import write_captures
 from provenant.operators import sysdig
 from provenant.plans import analysis, flat
+from provenant.runtime import materialize
 
 # All log records below are made up for the tests.
 SYSDIG = [
@@ -158,3 +159,13 @@ def test_sysdig_rules_evaluate_each_step_once(spark):
     # One digest each for the actor, the child and the file; four searches in the address pair, and the rules' own.
     assert plan.count("md5(") == 3
     assert plan.count("instr(") <= 8
+
+
+@pytest.mark.parametrize("job, columns", [
+    (flat.flat_process_vertices, "host_id content proc_pid proc_ts proc_name child_pid child_ts child_name"),
+])
+def test_only_columns_in_use_are_stored(spark, root, monkeypatch, job, columns):
+    stored = []
+    monkeypatch.setattr(flat, "materialize", lambda df, path: stored.append(df.columns) or materialize(df, path))
+    job(spark, root)
+    assert sorted(stored[0]) == sorted(["outcome", *columns.split()])
