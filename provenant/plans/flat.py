@@ -176,7 +176,7 @@ def edge_counts_by_split_and_kind(spark: SparkSession, root: str, cutoff: int =
 
 
 def sysdig_time_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.hourly_counts(flat_edges(spark, root, ("sysdig",)))
+    return summaries.hourly_counts(flat_edges(spark, root, ("sysdig",), ["ts", "content"]))
 
 
 # --- Windows event traces --------------------------------------------------
