@@ -223,7 +223,8 @@ def flat_edge_counts_by_host(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_file_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.file_vertices(flat_edges(spark, root))
+    columns = ["host_id", "content", "proc_pid", "proc_ts", "file_id", "file_path"]
+    return summaries.file_vertices(flat_edges(spark, root, columns=columns))
 
 
 def flat_process_vertices(spark: SparkSession, root: str) -> DataFrame:

@@ -164,6 +164,7 @@ def test_sysdig_rules_evaluate_each_step_once(spark):
 @pytest.mark.parametrize("job, columns", [
     (flat.flat_process_vertices, "host_id content proc_pid proc_ts proc_name child_pid child_ts child_name"),
     (flat.sysdig_time_window_counts, "content ts"),
+    (flat.flat_file_vertices, "host_id content proc_pid proc_ts file_id file_path"),
 ])
 def test_only_columns_in_use_are_stored(spark, root, monkeypatch, job, columns):
     stored = []
