@@ -145,7 +145,7 @@ def sysdig_net_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rejects_job(spark: SparkSession, root: str, dialect: str) -> DataFrame:
-    judged = stored_judged(spark, root, (dialect,), f"{dialect}_rejects")
+    judged = stored_judged(spark, root, (dialect,), f"{dialect}_rejects", [c for c in REJECT_COLUMNS if c != "severity"])
     rejects = materialize(rejects_of(judged), f"{run_dir(spark, dialect + '_rejects')}/rejects")
     return rejects.select("line_id", "seq", "severity", "reason", "line")
 

@@ -165,6 +165,7 @@ def test_sysdig_rules_evaluate_each_step_once(spark):
     (flat.flat_process_vertices, "host_id content proc_pid proc_ts proc_name child_pid child_ts child_name"),
     (flat.sysdig_time_window_counts, "content ts"),
     (flat.flat_file_vertices, "host_id content proc_pid proc_ts file_id file_path"),
+    (flat.etw_rejects, "line_id capture dialect file_idx seq reason line"),
 ])
 def test_only_columns_in_use_are_stored(spark, root, monkeypatch, job, columns):
     stored = []
