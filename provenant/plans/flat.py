@@ -126,7 +126,8 @@ def classify_sysdig_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _edges_of_kind(spark, root, dialect, kinds, cols, event_types=None) -> DataFrame:
-    e = stored_judged(spark, root, (dialect,)).filter((F.col("outcome") == EDGE) & F.col("content").isin(*kinds))
+    judged = stored_judged(spark, root, (dialect,), columns=["content", "event_type", *cols])
+    e = judged.filter((F.col("outcome") == EDGE) & F.col("content").isin(*kinds))
     if event_types is not None:
         e = e.filter(F.col("event_type").isin(*event_types))
     return e.select(*cols)

@@ -166,6 +166,7 @@ def test_sysdig_rules_evaluate_each_step_once(spark):
     (flat.sysdig_time_window_counts, "content ts"),
     (flat.flat_file_vertices, "host_id content proc_pid proc_ts file_id file_path"),
     (flat.etw_rejects, "line_id capture dialect file_idx seq reason line"),
+    (flat.sysdig_file_edges, "event_type line_id capture seq host_id content ts proc_pid proc_ts proc_name proc_cmdline file_id file_path"),
 ])
 def test_only_columns_in_use_are_stored(spark, root, monkeypatch, job, columns):
     stored = []
