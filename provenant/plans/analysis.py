@@ -17,25 +17,25 @@ from provenant.sources.lines import dialect_lines
 COMPARED = [c for c in cdm.WHOLE_EDGE if c not in ("line_id", "seq", "sub")]
 
 
-def timed_edges(spark: SparkSession, root: str, flat_dialects: tuple[str, ...]) -> DataFrame:
-    """The edges of all CDM captures and of the given flat ones, with ``at``, the time logged with each.
+def timed_edges(spark: SparkSession, root: str, flat_dialects: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """``columns`` of the edges of all CDM captures and of the given flat ones, and ``at``, the time logged with each.
 
     Windows event traces have no clock.
     """
     at = F.when(F.col("dialect") == "sysdig", F.col("ts")).when(F.col("dialect") != "etw", F.col("src_ts"))
-    flat_edges = uniform(flat.flat_edges(spark, root, flat_dialects))
-    return uniform(cdm.cdm_edges(spark, root)).unionByName(flat_edges).withColumn("at", at)
+    flat_edges = uniform(flat.flat_edges(spark, root, flat_dialects, ["dialect", "ts", *columns]))
+    return uniform(cdm.cdm_edges(spark, root)).unionByName(flat_edges).select(*columns, at.alias("at"))
 
 
 def edge_totals_by_host_kind_hour(spark: SparkSession, root: str) -> DataFrame:
     """Edges and active processes of all captures per host, kind and hour, with totals for every level."""
-    return summaries.edge_totals(timed_edges(spark, root, flat.FLAT))
+    return summaries.edge_totals(timed_edges(spark, root, flat.FLAT, ["host_id", "content", "proc_pid", "proc_ts"]))
 
 
 def process_activity_bursts(spark: SparkSession, root: str, gap: int = bursts.QUIET_NS) -> DataFrame:
     """Each process's activity in bursts, separated by pauses of ``gap`` nanoseconds or more."""
-    columns = [*bursts.PROCESS, "at", "file_id", "dip"]
-    edges = materialize(timed_edges(spark, root, ("sysdig",)).select(*columns), f"{run_dir(spark, 'bursts')}/edges")
+    found = timed_edges(spark, root, ("sysdig",), [*bursts.PROCESS, "file_id", "dip"])
+    edges = materialize(found, f"{run_dir(spark, 'bursts')}/edges")
     return bursts.activity_bursts(edges, gap)
 
 

@@ -168,6 +168,7 @@ def test_sysdig_rules_evaluate_each_step_once(spark):
     (flat.etw_rejects, "line_id capture dialect file_idx seq reason line"),
     (flat.sysdig_file_edges, "event_type line_id capture seq host_id content ts proc_pid proc_ts proc_name proc_cmdline file_id file_path"),
     (flat.sysdig_process_edges, "event_type line_id capture seq host_id content ts proc_pid proc_ts proc_name proc_cmdline child_pid child_ts child_name child_cmdline"),
+    (analysis.edge_totals_by_host_kind_hour, "dialect host_id content ts proc_pid proc_ts"),
 ])
 def test_only_columns_in_use_are_stored(spark, root, monkeypatch, job, columns):
     stored = []
