@@ -46,7 +46,7 @@ def process_peer_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = run_dir(spark, "peer_summaries")
     peers.add_batch(spark, folder, cdm.cdm_edges(spark, root), 0)
-    return peers.peer_counts(peers.add_batch(spark, folder, flat.flat_edges(spark, root, ("sysdig",)), 1))
+    return peers.peer_counts(peers.add_batch(spark, folder, flat.flat_edges(spark, root, ("sysdig",), [*peers.PROCESS, "ts", "content", "dip"]), 1))
 
 
 def reduce_repeated_edges(spark: SparkSession, root: str) -> DataFrame:

@@ -170,6 +170,7 @@ def test_sysdig_rules_evaluate_each_step_once(spark):
     (flat.sysdig_process_edges, "event_type line_id capture seq host_id content ts proc_pid proc_ts proc_name proc_cmdline child_pid child_ts child_name child_cmdline"),
     (analysis.edge_totals_by_host_kind_hour, "dialect host_id content ts proc_pid proc_ts"),
     (analysis.process_activity_bursts, "dialect capture ts proc_pid proc_ts file_id dip"),
+    (analysis.process_peer_counts, "capture content ts proc_pid proc_ts dip"),
 ])
 def test_only_columns_in_use_are_stored(spark, root, monkeypatch, job, columns):
     stored = []
